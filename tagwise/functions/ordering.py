@@ -14,13 +14,18 @@ from pyspark.sql.window import Window
 
 
 def dense_positions(df: DataFrame, key: str, base: int = 0, prefix_len: int = 6,
-                    out: str = "pos") -> DataFrame:
-    """Add ``out`` = position of each row in ascending ``key`` order (keys unique)."""
+                    out: str = "pos", order_by: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = position of each row in ascending order.
+
+    The order is ``order_by`` (default: ``key`` alone), whose first column is
+    ``key``, a string; rows must be unique in that order.
+    """
+    order = order_by or [key]
     keyed = df.withColumn("_bucket", F.substring(F.col(key), 1, prefix_len))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     joined = local.join(offsets, "_bucket")
     pos = (F.col("_off") + F.col("_local") - F.lit(1) + F.lit(base)).cast("long")
     return joined.withColumn(out, pos).drop("_bucket", "_local", "_off")

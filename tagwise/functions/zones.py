@@ -30,12 +30,12 @@ def map_cities(cities: DataFrame, tz_names: DataFrame, city_col: str = "city") -
     The zone dimension is a fixed, small table, so the lookup is a broadcast
     join whatever the size of ``cities``.
     """
-    dim = zone_dimension(tz_names).withColumnRenamed("city", "_city")
+    dim = zone_dimension(tz_names).select(F.col("city").alias("_city"), F.col("iana").alias("_iana"))
     joined = cities.join(F.broadcast(dim), F.col(city_col) == F.col("_city"), "left")
-    iana = F.when(F.col(city_col) == "UTC", F.lit("UTC")).otherwise(F.col("iana"))
+    iana = F.when(F.col(city_col) == "UTC", F.lit("UTC")).otherwise(F.col("_iana"))
     return (
-        joined.drop("iana", "_city")
-        .withColumn("iana", iana)
+        joined.withColumn("iana", iana)
+        .drop("_iana", "_city")
         .withColumn("known", F.col("iana").isNotNull())
     )
 

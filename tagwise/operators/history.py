@@ -163,3 +163,50 @@ def pick_values(history: DataFrame, columns: Sequence[tuple[str, str, str]]) ->
         best = F.max(F.when(F.col("id") == F.lit(pid), best_value()))
         aggs.append(best.getField(value_col).alias(name))
     return rows.groupBy("ts").agg(*aggs)
+
+
+def history_quality(history: DataFrame, rec_tags: DataFrame) -> DataFrame:
+    """Per id: repeats, NA and non-finite counts, kind mix, kind mismatches, record presence, largest gap.
+
+    A row mismatches its point's kind tag when a value column other than the
+    kind's own (Number val_num, Bool val_bool, Str val_str) is set; ids without
+    a record, or whose kind is none of the three, count 0.  All per-row figures
+    come from one map-side-combined ``groupBy(id)``; repeats and gaps from the
+    distinct (id, ts) keys; only the small per-id results are joined.
+    """
+    from tagwise.functions.tags import str_text
+    from tagwise.operators.records import promote, record_ids
+
+    b, s, n = (F.col(c).isNotNull() for c in ("val_bool", "val_str", "val_num"))
+    nonfinite = F.isnan("val_num") | (F.abs(F.col("val_num")) == F.lit(float("inf")))
+    per_id = history.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("val_na"), True)).alias("n_na"),
+        F.count(F.when(nonfinite, True)).alias("n_nonfinite"),
+        F.count("val_bool").alias("_nb"),
+        F.count("val_str").alias("_ns"),
+        F.count("val_num").alias("_nn"),
+        F.count(F.when(b | s, True)).alias("_mis_number"),
+        F.count(F.when(n | s, True)).alias("_mis_bool"),
+        F.count(F.when(n | b, True)).alias("_mis_str"),
+    )
+    keys = history.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("_k"))
+    dups = keys.groupBy("id").agg(F.count(F.when(F.col("_k") > 1, True)).alias("n_dup_keys"))
+    gaps = gaps_by_bucket(keys.select("id", "ts"))
+    kinds = promote(rec_tags, ["kind"]).select(F.col("rec_id").alias("id"), str_text("kind").alias("_kind"))
+    known = record_ids(rec_tags).select(F.col("rec_id").alias("id"), F.lit(True).alias("_rec"))
+    out = per_id.join(dups, "id").join(gaps, "id").join(kinds, "id", "left").join(known, "id", "left")
+    used = sum((F.col(c) > 0).cast("int") for c in ("_nb", "_ns", "_nn"))
+    mismatch = (
+        F.when(F.col("_rec").isNull(), F.lit(0))
+        .when(F.col("_kind") == "Number", F.col("_mis_number"))
+        .when(F.col("_kind") == "Bool", F.col("_mis_bool"))
+        .when(F.col("_kind") == "Str", F.col("_mis_str"))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+    return out.select(
+        "id", "n_rows", "n_dup_keys", "n_na", "n_nonfinite", (used >= 2).alias("mixed"),
+        mismatch.alias("kind_mismatch"), F.coalesce(F.col("_rec"), F.lit(False)).alias("has_record"),
+        "max_gap_s",
+    )

@@ -278,3 +278,29 @@ pts AS (SELECT p.rec_id FROM snap p
   WHERE p.tag = 'point' AND p.v.kind = 'marker'),
 v AS (SELECT ts, id, val_num AS val FROM {_best_sql(" AND id IN (SELECT rec_id FROM pts)" + _RANGE_SQL)})
 SELECT ts, id, val, CAST(count(*) OVER (PARTITION BY ts) AS INTEGER) AS n_points FROM v WHERE val IS NOT NULL"""
+
+
+def history_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per point history quality: repeats, NA, non-finite values, kind mix and mismatch, gaps."""
+    return H.history_quality(_his(spark, folder), _recs(spark, folder))
+
+
+HISTORY_QUALITY_SQL = f"""WITH {SNAP},
+k AS (SELECT id, ts, count(*) AS c FROM his_rows GROUP BY id, ts),
+g AS (SELECT id, max(gap) AS max_gap_s FROM (
+  SELECT id, epoch_us(ts) / 1e6 - epoch_us(lag(ts) OVER (PARTITION BY id ORDER BY ts)) / 1e6 AS gap FROM k) GROUP BY id),
+d AS (SELECT id, count(*) FILTER (WHERE c > 1) AS n_dup_keys FROM k GROUP BY id),
+kind AS (SELECT rec_id AS id, CASE WHEN v.kind = 'str' THEN v.s END AS kind FROM snap WHERE tag = 'kind'),
+rec AS (SELECT DISTINCT rec_id AS id FROM rec_tags WHERE v IS NOT NULL),
+p AS (SELECT id, count(*) AS n_rows, count(*) FILTER (WHERE val_na) AS n_na,
+  count(*) FILTER (WHERE isnan(val_num) OR isinf(val_num)) AS n_nonfinite,
+  ((count(val_bool) > 0)::INT + (count(val_str) > 0)::INT + (count(val_num) > 0)::INT) >= 2 AS mixed,
+  count(*) FILTER (WHERE val_bool IS NOT NULL OR val_str IS NOT NULL) AS mn,
+  count(*) FILTER (WHERE val_num IS NOT NULL OR val_str IS NOT NULL) AS mb,
+  count(*) FILTER (WHERE val_num IS NOT NULL OR val_bool IS NOT NULL) AS ms
+  FROM his_rows GROUP BY id)
+SELECT p.id, n_rows, n_dup_keys, n_na, n_nonfinite, mixed,
+  CASE WHEN rec.id IS NULL THEN 0 WHEN kind.kind = 'Number' THEN mn WHEN kind.kind = 'Bool' THEN mb
+       WHEN kind.kind = 'Str' THEN ms ELSE 0 END AS kind_mismatch,
+  rec.id IS NOT NULL AS has_record, g.max_gap_s
+FROM p JOIN d USING (id) JOIN g USING (id) LEFT JOIN kind USING (id) LEFT JOIN rec USING (id)"""

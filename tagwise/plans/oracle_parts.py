@@ -4,9 +4,15 @@
 greatest pos per (rec_id, tag).  ``TAGS(...)`` pivots named tags of it.
 """
 
-SNAP = """snap AS (
-  SELECT rec_id, tag, max(pos) AS pos, arg_max(v, pos) AS v
-  FROM rec_tags WHERE v IS NOT NULL GROUP BY rec_id, tag)"""
+# Ties on pos are broken field by field over the value, nulls lowest, as
+# Spark's max over struct(pos, v) does.
+_V_ORDER = ", ".join(f"v.{f} DESC NULLS LAST" for f in
+                     ("kind", "b", "n", "unit", "s", "dis", "d", "ts", "tz", "lat", "lng", "raw"))
+
+SNAP = f"""snap AS (
+  SELECT rec_id, tag, pos, v FROM (
+    SELECT rec_id, tag, pos, v, row_number() OVER (PARTITION BY rec_id, tag ORDER BY pos DESC, {_V_ORDER}) AS rn
+    FROM rec_tags WHERE v IS NOT NULL) WHERE rn = 1)"""
 
 
 def busiest_point_sql(kind: str, exclude: tuple[str, ...] = ()) -> str:
