@@ -103,10 +103,14 @@ class HistoryStore:
         version_dir = self._write_version(rows)
         old = self.manifest()
         dates = {d: version_dir for d in self._dates_in(version_dir)}
-        self._switch({"version": old["version"] + 1, "dates": dates})
+        self._switch({"version": old["version"] + 1, "dates": dates, "extra": old.get("extra", {})})
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[str | dt.date]) -> None:
-        """Replace the given dates with ``rows`` (all of whose ts fall on those dates)."""
+    def replace_dates(self, rows: DataFrame, dates: Iterable[str | dt.date], extra: dict | None = None) -> None:
+        """Replace the given dates with ``rows`` (all of whose ts fall on those dates).
+
+        ``extra`` (JSON values) is stored in the same manifest switch, so it
+        changes together with the data it describes.
+        """
         dates = sorted({str(d) for d in dates})
         old = self.manifest()
         merged = dict(old["dates"])
@@ -118,7 +122,8 @@ class HistoryStore:
                     merged[d] = version_dir
                 else:
                     merged.pop(d, None)
-        self._switch({"version": old["version"] + 1, "dates": merged})
+        meta = {**old.get("extra", {}), **(extra or {})}
+        self._switch({"version": old["version"] + 1, "dates": merged, "extra": meta})
 
     # read ---------------------------------------------------------------------
 
