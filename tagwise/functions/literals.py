@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tagwise.functions.tags import tag_struct
 
-# Building blocks of the literal grammar.
-STR = r'"(?:[^"\\]|\\.)*"'
-URI = r"`(?:[^`\\]|\\.)*`"
+# Building blocks of the literal grammar.  Loops are possessive (``*+``, ``++``): Java
+# matches a possessive group loop iteratively, while a backtracking one recurses once
+# per iteration and overflows the task's stack on long cells.  The alternatives of
+# every loop start with different characters, so no match needs backtracking.
+STR = r'"(?:[^"\\]++|\\.)*+"'
+URI = r"`(?:[^`\\]++|\\.)*+`"
 REF_ID = r"[A-Za-z0-9_:.~-]+"
 REF = rf"@{REF_ID}(?: {STR})?"
 OFFSET = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
@@ -29,14 +32,15 @@ UNIT = rf"[{UNIT_FIRST}][{UNIT_FIRST}0-9]*"
 NUMBER = rf"(-?[0-9][0-9_]*(?:\.[0-9][0-9_]*)?(?:[eE][+-]?[0-9]+)?)((?:{UNIT})?)"
 HEX = r"0x[0-9a-fA-F_]+"
 SYMBOL = rf"\^{REF_ID}"
-_FLAT_LIST = rf'\[(?:[^\[\]"]|{STR})*\]'
-LIST = rf'\[(?:[^\[\]"]|{STR}|{_FLAT_LIST})*\]'
-_FLAT_DICT = rf'\{{(?:[^{{}}"]|{STR})*\}}'
-DICT = rf'\{{(?:[^{{}}"]|{STR}|{_FLAT_DICT})*\}}'
+_FLAT_LIST = rf'\[(?:[^\[\]"]++|{STR})*+\]'
+LIST = rf'\[(?:[^\[\]"]++|{STR}|{_FLAT_LIST})*+\]'
+_FLAT_DICT = rf'\{{(?:[^{{}}"]++|{STR})*+\}}'
+DICT = rf'\{{(?:[^{{}}"]++|{STR}|{_FLAT_DICT})*+\}}'
 NESTED_GRID = r"<<.*?>>"
 
 # One cell of a row line: a run of quoted, bracketed or plain pieces up to a comma.
-CELL = rf'(?:{STR}|{URI}|{LIST}|{DICT}|{NESTED_GRID}|{COORD}|[^,"`\[{{<])*'
+# A lone ``C`` is its own piece so that a coordinate is tried first.
+CELL = rf'(?:{STR}|{URI}|{LIST}|{DICT}|{NESTED_GRID}|{COORD}|[^,"`\[{{<C]++|C)*+'
 CELL_SPLIT = rf"(?<=^|,){CELL}(?=,|$)"
 
 # One meta item: a name, optionally ":" and a value; items are separated by spaces.
