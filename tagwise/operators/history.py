@@ -147,17 +147,43 @@ def gaps_by_bucket(keys: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
+# Value columns that Spark's pivot gathers with one keyed slot per point (numbers
+# and booleans); string columns use one conditional aggregate each.
+SLOTTED_VALUE_COLS = ("val_num", "val_bool")
+
+# From this many output columns on, numbers and booleans are pivoted by slot.
+SLOTTED_MIN_COLUMNS = 16
+
+
 def pick_values(history: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Pivot long history to one row per ts in a single aggregation.
+    """Pivot long history to one row per ts.
 
     ``columns`` lists (output name, point id, value column).  NA rows are
     dropped first; each output takes the value column of its point's winning
-    repeat at that ts.  The id filter reaches the scan and a single
-    ``groupBy(ts)`` replaces per-kind pivots and joins.  Timestamps where no
+    repeat at that ts.  The id filter reaches the scan.  Timestamps where no
     listed point has a row give no output row.
+
+    A few columns are one ``groupBy(ts)`` with a conditional aggregate each.
+    Many columns would make every row test every point, so number and boolean
+    columns are then pivoted on a point slot number instead (Spark keeps one
+    slot per point and each row costs one lookup), and string columns, if any,
+    are joined on ts from their own conditional aggregation.
     """
     ids = list(dict.fromkeys(pid for _, pid, _ in columns))
     rows = not_na(history.where(F.col("id").isin(ids)))
+    slotted = [c for c in columns if c[2] in SLOTTED_VALUE_COLS]
+    if len(columns) < SLOTTED_MIN_COLUMNS or not slotted:
+        return conditional_pick(rows, columns)
+    others = [c for c in columns if c[2] not in SLOTTED_VALUE_COLS]
+    wide = _slotted_pick(rows, slotted)
+    if others:
+        other_ids = list(dict.fromkeys(pid for _, pid, _ in others))
+        wide = wide.join(conditional_pick(rows.where(F.col("id").isin(other_ids)), others), "ts", "full")
+    return wide.select("ts", *[F.col(name) for name, _, _ in columns])
+
+
+def conditional_pick(rows: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """``pick_values`` as one aggregation with a conditional aggregate per column (NA rows already dropped)."""
     aggs = []
     for name, pid, value_col in columns:
         best = F.max(F.when(F.col("id") == F.lit(pid), best_value()))
@@ -165,6 +191,31 @@ def pick_values(history: DataFrame, columns: Sequence[tuple[str, str, str]]) ->
     return rows.groupBy("ts").agg(*aggs)
 
 
+def _slotted_pick(rows: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Number and boolean columns pivoted on a slot number per point.
+
+    The slot table has one row per requested point, a size the caller bounds,
+    so it is broadcast.  The winning repeat's number is the largest number of
+    the repeats, so numbers need no struct; booleans take the winning struct.
+    """
+    ids = list(dict.fromkeys(pid for _, pid, _ in columns))
+    slot_of = {pid: i for i, pid in enumerate(ids)}
+    slots = rows.sparkSession.createDataFrame([(pid, i) for pid, i in slot_of.items()], "id string, _slot int")
+    used = [vc for vc in SLOTTED_VALUE_COLS if any(c[2] == vc for c in columns)]
+    agg_of = {"val_num": F.max("val_num"), "val_bool": F.max(best_value()).getField("val_bool")}
+    wide = (
+        rows.join(F.broadcast(slots), "id")
+        .groupBy("ts").pivot("_slot", list(range(len(ids))))
+        .agg(*[agg_of[vc].alias(vc) for vc in used])
+    )
+
+    def pivoted(pid: str, value_col: str) -> Column:
+        slot = slot_of[pid]
+        return F.col(str(slot) if len(used) == 1 else f"{slot}_{value_col}")
+
+    return wide.select("ts", *[pivoted(pid, vc).alias(name) for name, pid, vc in columns])
+
+
 def history_quality(history: DataFrame, rec_tags: DataFrame) -> DataFrame:
     """Per id: repeats, NA and non-finite counts, kind mix, kind mismatches, record presence, largest gap.
 

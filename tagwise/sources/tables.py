@@ -53,3 +53,17 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over the session's cores when its scan gives fewer tasks.
+
+    Meant for per-row work that is CPU-bound, such as parsing documents: a
+    table stored as one large file would otherwise be parsed by a single task.
+    A table whose scan already splits into at least as many tasks as there are
+    cores keeps its scan partitions and is not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

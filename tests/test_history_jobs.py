@@ -27,3 +27,28 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_many_point_pivot_matches_conditional_aggregates(spark, scale):
+    """The slot pivot used for many points gives the rows of one conditional aggregate per column."""
+    from pyspark.sql import functions as F
+
+    from conftest import normalized_rows, scale_dir
+    from tagwise.operators import history as H
+    from tagwise.sources.tables import read_table
+
+    his = read_table(spark, scale_dir(scale), "his_rows")
+    prof = H.value_profile(his).orderBy("id").collect()
+    cols = []
+    for i, r in enumerate(prof):
+        kind = max([(r.n_num, "val_num"), (r.n_str, "val_str"), (r.n_bool, "val_bool")])[1]
+        cols.append((f"c{i}", r.id, kind))
+    cols.append(("again", cols[0][1], "val_str"))
+    assert len(cols) >= H.SLOTTED_MIN_COLUMNS
+    assert {c[2] for c in cols} == {"val_num", "val_str", "val_bool"}
+    got = H.pick_values(his, cols)
+    ids = [c[1] for c in cols]
+    want = H.conditional_pick(H.not_na(his.where(F.col("id").isin(ids))), cols)
+    assert got.columns == want.columns
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
