@@ -86,16 +86,21 @@ def align(sides: Mapping[str, DataFrame], value_col: str = "val_num") -> DataFra
     return tagged.groupBy("ts").agg(*aggs)
 
 
+# Grid times per block of the two-level carry-forward in ``interpolate``.
+CARRY_BLOCK = 4096
+
+
 def interpolate(history: DataFrame, point: str, step_seconds: int, start: dt.datetime,
-                end: dt.datetime) -> DataFrame:
+                end: dt.datetime, block: int = CARRY_BLOCK) -> DataFrame:
     """Carry the last value forward onto a regular grid, never across an NA.
 
     Grid times run from ``start`` below ``end`` every ``step_seconds``.  A grid
     time g takes the val_num of the latest non-NA row at or before g, unless an
     NA row lies after that row and at or before g; before the first row it is
     null.  Rows are first reduced per grid interval (one aggregation that
-    splits even a hot point over many tasks), so the carry-forward window only
-    sees one row per grid time.
+    splits even a hot point over many tasks), so the carry-forward only sees
+    one row per grid time; it runs per block of grid times with a carry from
+    earlier blocks, so a long grid is spread over many tasks.
     """
     start_us = int(start.timestamp() * 1_000_000)
     end_us = int(end.timestamp() * 1_000_000)
@@ -114,15 +119,22 @@ def interpolate(history: DataFrame, point: str, step_seconds: int, start: dt.dat
             F.max(F.when(is_na, F.col("ts"))).alias("last_na"),
         )
     )
-    grid = F.broadcast(
-        history.sparkSession.range(0, n_steps).withColumnRenamed("id", "g")
+    grid = history.sparkSession.range(0, n_steps).withColumnRenamed("id", "g")
+    filled = grid.join(per_step, "g", "left").withColumn("_block", F.floor(F.col("g") / F.lit(block)))
+    # Running maxima in two levels, so no window holds the whole grid: within
+    # each block of grid times, and over the per-block maxima of earlier blocks
+    # (one small row per block).
+    in_block = Window.partitionBy("_block").orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = (
+        filled.groupBy("_block").agg(F.max("last").alias("_last"), F.max("last_na").alias("_last_na"))
+        .select("_block", F.max("_last").over(earlier).alias("_in_last"),
+                F.max("_last_na").over(earlier).alias("_in_last_na"))
     )
-    filled = grid.join(per_step, "g", "left")
-    upto = Window.orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
-    carried = filled.select(
+    carried = filled.join(carry_in, "_block").select(
         "g",
-        F.max("last").over(upto).alias("last"),
-        F.max("last_na").over(upto).alias("last_na"),
+        F.greatest(F.max("last").over(in_block), F.col("_in_last")).alias("last"),
+        F.greatest(F.max("last_na").over(in_block), F.col("_in_last_na")).alias("last_na"),
     )
     val = F.when(
         F.col("last").isNotNull()
@@ -137,15 +149,15 @@ def site_cube(history: DataFrame, points: DataFrame, start: Column | None,
               end: Column | None) -> DataFrame:
     """Long-form cube of many points: one row per (ts, id) with a number value.
 
-    ``n_points`` counts the points with a value at that ts.  Rows are
-    partitioned by ts once: the per-(ts, id) repeat resolution and the per-ts
-    count both run on that partitioning without a second shuffle.
+    ``n_points`` counts the points with a value at that ts.  Repeats of one
+    (ts, id) are resolved by an aggregation combined map-side, so a sample
+    repeated many times is collapsed before it is shuffled; only the resolved
+    rows move again for the per-ts count.
     """
     keys = points.select(F.col("rec_id").alias("id")).distinct()
     rows = not_na(in_range(history, start, end)).join(keys, "id", "left_semi")
     resolved = (
-        rows.repartition("ts")
-        .groupBy("ts", "id")
+        rows.groupBy("ts", "id")
         .agg(F.max(best_value()).getField("val_num").alias("val"))
         .where(F.col("val").isNotNull())
     )

@@ -52,3 +52,13 @@ def test_many_point_pivot_matches_conditional_aggregates(spark, scale):
     want = H.conditional_pick(H.not_na(his.where(F.col("id").isin(ids))), cols)
     assert got.columns == want.columns
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+
+
+def test_filled_grid_carries_across_blocks(spark, sf001):
+    """The two-level carry-forward gives the reference rows when the grid spans many blocks."""
+    from tagwise.operators import reshape as W
+    from tagwise.sources.tables import read_table
+
+    his = read_table(spark, sf001, "his_rows")
+    got = W.interpolate(his, J.P.HOT_POINT, 900, J.INTERP_START, J.INTERP_END, block=7)
+    assert_same_rows(got, J.FILLED_GRID_SQL, sf001)
