@@ -25,17 +25,23 @@ class NoDataToPivot(ValueError):
     """Every requested point holds only NA samples."""
 
 
-def to_wide(history: DataFrame, ids: Sequence[str] | None = None,
+def to_wide(history: DataFrame, ids: Sequence[str] | DataFrame | None = None,
             names: Mapping[str, str] | None = None, max_points: int = 2000) -> DataFrame:
     """Pivot history to one row per ts, one typed column per point, ordered by ts.
 
-    Points holding only NA vanish; when no point is left the call fails with
-    ``No data to pivot.``.  A point's column takes the value column its rows
-    use most (numbers first on a tie); other values of a mixed point are left
-    out, see ``value_profile`` to find such points.  ``names`` renames columns.
-    The point list is read as at most ``max_points`` rows.
+    ``ids`` is an ordered id list, a DataFrame whose first column holds the
+    ids (columns then in id order), or None for every point.  Points holding
+    only NA vanish; when no point is left the call fails with ``No data to
+    pivot.``.  A point's column takes the value column its rows use most
+    (numbers first on a tie); other values of a mixed point are left out, see
+    ``value_profile`` to find such points.  ``names`` renames columns.  More
+    than ``max_points`` remaining points fail the call rather than being cut.
     """
-    rows = history if ids is None else history.where(F.col("id").isin(list(ids)))
+    if isinstance(ids, DataFrame):
+        wanted = ids.select(F.col(ids.columns[0]).alias("id")).distinct()
+        rows, ids = history.join(wanted, "id", "left_semi"), None
+    else:
+        rows = history if ids is None else history.where(F.col("id").isin(list(ids)))
     profile = value_profile(rows).where(~F.col("all_na"))
     found = profile.orderBy("id").limit(max_points + 1).collect()
     if len(found) > max_points:
@@ -52,7 +58,8 @@ def to_wide(history: DataFrame, ids: Sequence[str] | None = None,
         counts = [(r.n_num, "val_num"), (r.n_str, "val_str"), (r.n_bool, "val_bool")]
         value_col = max(counts, key=lambda c: c[0])[1]
         columns.append(((names or {}).get(pid, pid), pid, value_col))
-    return pick_values(rows, columns).orderBy("ts")
+    # pick_values filters the history to the found ids itself (pushed to the scan)
+    return pick_values(history, columns).orderBy("ts")
 
 
 def positional(history: DataFrame, ids: Sequence[str], value_col: str = "val_num") -> DataFrame:

@@ -201,8 +201,7 @@ def wide_without_na_points(spark: SparkSession, folder: str, site: str | None =
     """Pivot all points of a site; points holding only NA vanish, all-NA input fails."""
     recs = _recs(spark, folder)
     site = site or P.busiest_site(recs)
-    ids = [r.rec_id for r in points_of_site(recs, site).orderBy("rec_id").limit(2001).collect()]
-    return W.to_wide(_his(spark, folder), ids)
+    return W.to_wide(_his(spark, folder), points_of_site(recs, site).select("rec_id"))
 
 
 def aligned_pair(spark: SparkSession, folder: str, a: str = P.HOT_POINT, b: str | None = None,
