@@ -98,7 +98,7 @@ def number_value(text: Column) -> tuple[Column, Column]:
     """(value, unit) of a number literal."""
     digits = F.regexp_replace(F.regexp_extract(text, f"^{NUMBER}$", 1), "_", "")
     unit = F.regexp_extract(text, f"^{NUMBER}$", 2)
-    hex_value = F.conv(F.regexp_replace(F.substring(text, 3, 1000), "_", ""), 16, 10).try_cast("double")
+    hex_value = F.conv(F.regexp_replace(F.substring(text, F.lit(3), F.length(text) - 2), "_", ""), 16, 10).try_cast("double")
     value = (
         F.when(text == "NaN", F.lit(float("nan")))
         .when(text == "INF", F.lit(float("inf")))
@@ -142,7 +142,7 @@ def typed_literal(text: Column, kind: Column) -> Column:
             F.when(is_("str"), unescape(inner))
             .when(is_("uri"), F.regexp_replace(inner, r"\\`", "`"))
             .when(is_("ref"), F.regexp_extract(text, rf"^@({REF_ID})", 1))
-            .when(is_("symbol"), F.substring(text, 2, 10_000))
+            .when(is_("symbol"), F.substring(text, F.lit(2), F.length(text) - 1))
             .when(is_("time"), time_text(text))
             .when(is_("xstr"), unescape(F.regexp_extract(text, xstr, 2)))
         ),
