@@ -138,13 +138,14 @@ FROM eq LEFT JOIN snap d ON d.rec_id = eq.site_id AND d.tag = 'dis'"""
 def records_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Resolve the tall tag table and write it as a table clustered by rec_id.
 
-    The written files are hash-partitioned and sorted by rec_id, so a later
-    join or aggregation by rec_id over the snapshot finds the rows of one
-    record together.  Returns the table read back.
+    The written files are range-partitioned and sorted by (rec_id, tag): the
+    parquet min/max statistics let a rec_id filter skip row groups, and a
+    record with very many tags is still split over several tasks.  Returns
+    the table read back.
     """
     path = out_dir or fresh_dir(spark, "records-snapshot")
     snap = R.snapshot(_recs(spark, folder))
-    snap.repartition("rec_id").sortWithinPartitions("rec_id", "tag").write.parquet(path)
+    snap.repartitionByRange("rec_id", "tag").sortWithinPartitions("rec_id", "tag").write.parquet(path)
     return spark.read.parquet(path).select("rec_id", "pos", "tag", "v")
 
 
