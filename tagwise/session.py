@@ -43,13 +43,17 @@ def build_session(master: str | None = None, app_name: str = "tagwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and staged tables.
 
-    Read from ``spark.checkpoint.dir``.  When the session names none (a local
-    run), a fresh folder under the system temp folder is set, so that every
-    later call in the session shares it.
+    Read from ``spark.checkpoint.dir``.  When a local session names none, a
+    fresh folder under the system temp folder is set, so that every later call
+    in the session shares it.  A cluster session must name a folder every
+    executor can reach; without one the call fails instead of writing to one
+    machine's disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tagwise-")
         spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
