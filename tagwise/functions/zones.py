@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwise.sources.tables import small_side
+
 
 class UnknownZoneError(LookupError):
     """A zone city name matches no IANA zone."""
@@ -27,11 +29,11 @@ def zone_dimension(tz_names: DataFrame) -> DataFrame:
 def map_cities(cities: DataFrame, tz_names: DataFrame, city_col: str = "city") -> DataFrame:
     """Add ``iana`` and ``known`` to a DataFrame of city names.
 
-    The zone dimension is a fixed, small table, so the lookup is a broadcast
-    join whatever the size of ``cities``.
+    The zone dimension is small (one row per zone), so the lookup is a
+    broadcast join whatever the size of ``cities``, once its size is checked.
     """
     dim = zone_dimension(tz_names).select(F.col("city").alias("_city"), F.col("iana").alias("_iana"))
-    joined = cities.join(F.broadcast(dim), F.col(city_col) == F.col("_city"), "left")
+    joined = cities.join(small_side(dim), F.col(city_col) == F.col("_city"), "left")
     iana = F.when(F.col(city_col) == "UTC", F.lit("UTC")).otherwise(F.col("_iana"))
     return (
         joined.withColumn("iana", iana)

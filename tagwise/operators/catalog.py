@@ -12,6 +12,7 @@ from tagwise.functions.ordering import dense_positions
 from tagwise.functions.tags import is_marker, ref_id, str_text
 from tagwise.functions.zones import map_cities, zone_dimension
 from tagwise.operators.records import promote, snapshot
+from tagwise.sources.tables import small_side
 
 # Java regex classes: a name character is a Unicode letter, digit or underscore.
 NAME_CHARS = r"^[\p{L}\p{N}_]+$"
@@ -83,7 +84,7 @@ def tz_cities(rec_tags: DataFrame, tz_names: DataFrame) -> DataFrame:
 def records_report(rec_tags: DataFrame, tags: Sequence[str], tz_names: DataFrame) -> DataFrame:
     """Display text of chosen tags, one row per record (null where it lacks a tag)."""
     snap = snapshot(rec_tags)
-    zones = F.broadcast(zone_dimension(tz_names).withColumnRenamed("iana", "_zone"))
+    zones = small_side(zone_dimension(tz_names).withColumnRenamed("iana", "_zone"))
     snap = snap.join(zones, F.col("v.tz") == F.col("city"), "left")
     zone = F.when(F.col("v.tz") == "UTC", F.lit("UTC")).otherwise(F.col("_zone"))
     texts = snap.select("rec_id", "tag", display_text(F.col("v"), zone).alias("text"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tagwise.functions.tags import is_marker, ref_id, str_text
+from tagwise.sources.tables import small_side
 
 
 class UnknownRecordError(LookupError):
@@ -151,7 +152,7 @@ def read_by_ids(rec_tags: DataFrame, ids: DataFrame, checked: bool = True) -> Da
         if not missing.isEmpty():
             raise UnknownRecordError(", ".join(r.id for r in missing.limit(20).collect()))
     wanted = ids.select(F.col("id").alias("rec_id")).distinct()
-    recs = snapshot(rec_tags.join(F.broadcast(wanted), "rec_id", "left_semi")).drop("pos")
+    recs = snapshot(rec_tags.join(small_side(wanted), "rec_id", "left_semi")).drop("pos")
     return (
         ids.join(recs, ids["id"] == recs["rec_id"])
         .select("pos", "rec_id", "tag", "v")

@@ -17,13 +17,14 @@ from tagwise.functions.encode import json_string, json_value, zinc_value
 from tagwise.functions.tags import is_marker, ref_id, tag_struct, utc_date
 from tagwise.functions.zones import zone_dimension
 from tagwise.operators.records import promote, snapshot
+from tagwise.sources.tables import small_side
 
 # Names a Zinc column line can carry (no spaces, commas or quotes, not empty).
 ZINC_NAME = r"^[^\s,\"`]+$"
 
 
 def _with_zone(df: DataFrame, tz_names: DataFrame, city: Column) -> DataFrame:
-    dim = F.broadcast(zone_dimension(tz_names).select(F.col("city").alias("_c"), F.col("iana").alias("_z")))
+    dim = small_side(zone_dimension(tz_names).select(F.col("city").alias("_c"), F.col("iana").alias("_z")))
     joined = df.join(dim, city == F.col("_c"), "left")
     return joined.withColumn("_zone", F.when(city == "UTC", F.lit("UTC")).otherwise(F.col("_z"))).drop("_c", "_z")
 

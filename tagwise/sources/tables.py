@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagwise import model
@@ -67,3 +68,19 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
+
+
+# Largest side, in rows, that ``small_side`` marks for broadcast.
+SMALL_SIDE_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
+    large input.  Beyond the bound the join is left to adaptive execution,
+    which measures the side and picks a sort-merge or a broadcast join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
