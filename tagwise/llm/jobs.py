@@ -7,13 +7,26 @@ The operators themselves keep texts, spans and files; see their modules.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.exact_dedup import exact_duplicates
+from tagwise.llm.packing import pack
 from tagwise.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 1024 tokens."""
+    return pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays for its text."""
     found = exact_duplicates(read_table(spark, folder, "documents"))

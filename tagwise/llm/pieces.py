@@ -1,0 +1,76 @@
+"""Token ids of texts through a byte-level BPE tokenizer, one word piece at a time.
+
+A byte-level BPE tokenizer first cuts a text into pieces (a word with its leading
+space, a number, a run of signs) and encodes each piece by itself.  Texts repeat
+their pieces, so ids are looked up per piece and only new pieces are encoded.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+from tokenizers import Tokenizer
+
+# Letters, signs and white space whose classes are the same in every Unicode version
+# and every regular-expression library; texts with others go to the tokenizer whole.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
+_OTHER_CHARACTER = re.compile(f"[^\n\x20-\x7e{_LETTERS}]")
+_PIECE = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+
+
+_UNEVEN_SPACE = re.compile(r"^ | $|\s |  | \s")
+
+
+class PieceIds(dict):
+    """Little-endian 32-bit token ids by piece; a new piece is encoded once.
+
+    ``limit`` bounds the number of pieces held; the table starts anew beyond it.
+    """
+
+    def __init__(self, tokenizer_path: str, limit: int = 300_000):
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.limit = limit
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.after_space = _AfterSpace(self)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = self[piece] = self._whole(piece)
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def joined(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as the tokenizer gives them, four bytes each."""
+        if _OTHER_CHARACTER.search(text) or any(s in text for s in self.special):
+            return self._whole(text)
+        if _UNEVEN_SPACE.search(text):
+            return self.joined(text)
+        first, *rest = text.split(" ")
+        return self.joined(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+
+class _AfterSpace(dict):
+    """Ids of what stands between two single spaces, with the space before it.
+
+    No piece reaches over a space that follows another character, so these
+    stretches are encoded independently of their neighbours.
+    """
+
+    def __init__(self, pieces: PieceIds):
+        self.pieces = pieces
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = self.pieces.joined(" " + stretch)
+        if len(stretch) <= 24:
+            if len(self) >= self.pieces.limit:
+                self.clear()
+            self[stretch] = ids
+        return ids
