@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.exact_dedup import exact_duplicates
+from tagwise.llm.near_dedup import near_duplicates
 from tagwise.llm.packing import pack
 from tagwise.sources.tables import read_table
 
@@ -27,6 +28,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 80 % of their word pairs."""
+    found = near_duplicates(read_table(spark, folder, "documents"), words=2, similarity=80)
+    return found.select("doc_id", "n_shingles", "component_id",
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays for its text."""
     found = exact_duplicates(read_table(spark, folder, "documents"))
