@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.exact_dedup import exact_duplicates
 from tagwise.llm.near_dedup import near_duplicates
 from tagwise.llm.packing import pack
+from tagwise.llm.toxicity import fit_toxicity, toxicity_score
 from tagwise.sources.tables import read_table
 
 
@@ -28,6 +29,26 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def id_remainder(divisor: int) -> Column:
+    """CRC-32 of the decimal ``doc_id``, modulo ``divisor``: splits documents into folds."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def examples(spark: SparkSession, folder: str, learned: Column) -> DataFrame:
+    """Texts of the labelled documents for which ``learned`` holds, with their labels."""
+    labels = read_table(spark, folder, "labels").filter(learned)
+    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents is never learned from."""
+    fold = id_remainder(4)
+    score = toxicity_score(fit_toxicity(examples(spark, folder, fold != 2)))
+    scored = read_table(spark, folder, "documents").select(
+        "doc_id", (fold == 2).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 80 % of their word pairs."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=2, similarity=80)

@@ -7,9 +7,11 @@ their pieces, so ids are looked up per piece and only new pieces are encoded.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 
-import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # Letters, signs and white space whose classes are the same in every Unicode version
@@ -23,6 +25,24 @@ _PIECE = re.compile(
 _UNEVEN_SPACE = re.compile(r"^ | $|\s |  | \s")
 
 
+def by_rank(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same vocabulary as byte ranks, which encode single words several times faster.
+
+    Ranks equal the tokenizer's ids only if each merge made the next id; otherwise None.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    vocab, merges = model["vocab"], model["merges"]
+    made = [vocab.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in merges]
+    if made != list(range(256, 256 + len(made))) or model.get("end_of_word_suffix"):
+        return None
+    # Byte-level vocabularies write visible bytes as themselves and the rest from U+0100 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if i < 256 + len(made)}
+    return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 class PieceIds(dict):
     """Little-endian 32-bit token ids by piece; a new piece is encoded once.
 
@@ -33,16 +53,21 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.limit = limit
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ranked = by_rank(self.tokenizer)
         self.after_space = _AfterSpace(self)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[piece] = self._whole(piece)
+        if self.ranked:
+            ids = array("I", self.ranked.encode_ordinary(piece)).tobytes()
+        else:
+            ids = self._whole(piece)
+        self[piece] = ids
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def joined(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))

@@ -54,13 +54,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text where its words begin.
+def _blocks(data: np.ndarray, bounds: np.ndarray, table: np.ndarray):
+    """Word begins and ends with running hash sums, block by block.
 
-    Text ``i`` has the words ``hashes[first[i]:first[i + 1]]``.  Memory beyond the result
-    is bounded by the block size and the longest single word.
+    Memory is bounded by the block size and the longest single word.
     """
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at, n = 0, len(data)
     while at < n:
         end = _next_break(data, bounds, table, min(at + _BLOCK, n))
@@ -74,12 +72,44 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tupl
         up, down = _power_tables(max(_BLOCK, len(chars) + 1))
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[chars] * up[:len(chars)], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)))
-        starts.append(first + at)
+        yield at, first, last, sums, down
         at = end
+
+
+def _span_hash(sums: np.ndarray, down: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text where its words begin.
+
+    Text ``i`` has the words ``hashes[first[i]:first[i + 1]]``.
+    """
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for at, first, last, sums, down in _blocks(data, bounds, table):
+        hashes.append(_span_hash(sums, down, first, last))
+        starts.append(first + at)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
+def prefix_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray,
+                  lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first bytes of all words and the number of the text each is from.
+
+    Every word gives one hash for each of ``lengths`` that it exceeds and one for the whole.
+    """
+    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for at, first, last, sums, down in _blocks(data, bounds, table):
+        owner = np.searchsorted(bounds, first + at, "right") - 1
+        hashes.append(_span_hash(sums, down, first, last))
+        owners.append(owner)
+        for length in lengths:
+            longer = last - first > length
+            hashes.append(_span_hash(sums, down, first[longer], first[longer] + length))
+            owners.append(owner[longer])
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
 def _next_break(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, at: int) -> int:
     """The first place from ``at`` on where no word of one text continues."""
     limit = int(bounds[np.searchsorted(bounds, at)])
