@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwise.llm.decontamination import benchmark_hits
 from tagwise.llm.exact_dedup import exact_duplicates
 from tagwise.llm.near_dedup import near_duplicates
 from tagwise.llm.packing import pack
@@ -49,6 +50,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its words that lie in ten consecutive words of a test item."""
+    found = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 80 % of their word pairs."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=2, similarity=80)
