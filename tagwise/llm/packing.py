@@ -24,15 +24,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tagwise.llm.pieces import PieceIds
+from tagwise.llm.token_ids import TokenIds
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long")
 
 
 @lru_cache(maxsize=1)
-def _piece_ids(tokenizer_path: str) -> PieceIds:
-    return PieceIds(tokenizer_path)
+def _token_ids(tokenizer_path: str) -> TokenIds:
+    return TokenIds(tokenizer_path)
 
 
 def harmonic_lengths(n_tokens: int, capacity: int) -> list[int]:
@@ -90,7 +90,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, separator:
     end = np.asarray([separator], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _piece_ids(tokenizer_path)
+        encoder = _token_ids(tokenizer_path)
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             rows: list[tuple] = []

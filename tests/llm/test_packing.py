@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tagwise.llm.packing import harmonic_lengths, pack
-from tagwise.llm.pieces import PieceIds
+from tagwise.llm.token_ids import TokenIds
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -23,10 +23,10 @@ def library_ids(text):
     return Tokenizer.from_file(PATH).encode(text or "", add_special_tokens=False).ids
 
 
-def test_ids_per_piece_equal_the_tokenizer():
-    pieces = PieceIds(PATH, limit=5)
+def test_ids_equal_the_tokenizer():
+    encoder = TokenIds(PATH)
     for text in TEXTS:
-        assert np.frombuffer(pieces.encode(text or ""), "<u4").tolist() == library_ids(text)
+        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == library_ids(text)
 
 
 def test_lengths_add_up():
