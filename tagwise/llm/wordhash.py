@@ -80,6 +80,19 @@ def _span_hash(sums: np.ndarray, down: np.ndarray, first: np.ndarray, last: np.n
     return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
 
 
+class RunHashes:
+    """Hashes of any runs of bytes of ``data``, from running sums worked out once."""
+
+    def __init__(self, data: np.ndarray):
+        self.size = len(data)
+        up, self.down = _power_tables(max(_BLOCK, self.size + 1))
+        self.sums = np.zeros(self.size + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * up[:self.size], out=self.sums[1:])
+
+    def __call__(self, first: np.ndarray, length) -> np.ndarray:
+        return _span_hash(self.sums, self.down, first, first + length)
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text where its words begin.
 
