@@ -23,8 +23,7 @@ from tagwise.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out texts that score 0.3 or more under a model of the labelled documents."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return drop_toxic(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

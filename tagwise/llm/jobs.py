@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from tagwise.llm.decontamination import benchmark_hits
 from tagwise.llm.exact_dedup import exact_duplicates
+from tagwise.llm.licenses import scan_licenses
 from tagwise.llm.near_dedup import near_duplicates
 from tagwise.llm.packing import pack
+from tagwise.llm.quality import fit_quality, quality_score
+from tagwise.llm.repeats import remove_repeats
+from tagwise.llm.site_style import main_texts
+from tagwise.llm.token_counts import token_counts
 from tagwise.llm.toxicity import fit_toxicity, toxicity_score
 from tagwise.sources.tables import read_table
 
@@ -35,21 +40,30 @@ def id_remainder(divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def examples(spark: SparkSession, folder: str, learned: Column) -> DataFrame:
-    """Texts of the labelled documents for which ``learned`` holds, with their labels."""
-    labels = read_table(spark, folder, "labels").filter(learned)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents is never learned from."""
     fold = id_remainder(4)
-    score = toxicity_score(fit_toxicity(examples(spark, folder, fold != 2)))
-    scored = read_table(spark, folder, "documents").select(
+    docs = read_table(spark, folder, "documents")
+    score = toxicity_score(fit_toxicity(docs, read_table(spark, folder, "labels").filter(fold != 2)))
+    scored = docs.select(
         "doc_id", (fold == 2).alias("held_out"), score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and licences of every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents is never learned from."""
+    fold = id_remainder(5)
+    docs = read_table(spark, folder, "documents")
+    score = quality_score(fit_quality(docs, read_table(spark, folder, "labels").filter(fold != 0)))
+    scored = docs.select("doc_id", (fold == 0).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its words that lie in ten consecutive words of a test item."""
     found = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -59,6 +73,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and whether they exceed a context of 2048."""
+    found = token_counts(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_texts(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    found = remove_repeats(read_table(spark, folder, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 80 % of their word pairs."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=2, similarity=80)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwise.llm.examples import labelled_texts
 from tagwise.llm.wordhash import byte_table, mix, prefix_hashes, text_bytes
 
 FEATURE_BITS = 22
@@ -46,16 +47,19 @@ class PositiveUnlabelled:
 
     def telling(self, rows: np.ndarray, features: np.ndarray, positive: np.ndarray) -> np.ndarray:
         """Features found in more confirmed examples than their share of all texts explains."""
-        names, column = np.unique(features, return_inverse=True)
-        seen = np.bincount(column, positive[rows], len(names))
-        expected = np.bincount(column, minlength=len(names)) * positive.mean()
-        gain = seen * np.log(np.maximum(seen, 1e-9) / expected) - seen + expected
-        return names[(seen > expected) & (gain > self.surprise)]
+        expected = np.bincount(features, minlength=1 << FEATURE_BITS) * positive.mean()
+        seen = np.bincount(features[positive[rows]], minlength=1 << FEATURE_BITS)
+        names = np.flatnonzero(seen > expected)
+        seen, expected = seen[names], expected[names]
+        gain = seen * np.log(seen / expected) - seen + expected
+        return names[gain > self.surprise]
 
     def fit(self, rows: np.ndarray, features: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Feature numbers, their weights and the bias; ``positive`` marks confirmed rows."""
         names = self.telling(rows, features, positive)
-        keep = np.isin(features, names)
+        told = np.zeros(1 << FEATURE_BITS, bool)
+        told[names] = True
+        keep = told[features]
         rows, column = rows[keep], np.searchsorted(names, features[keep])
         total, bias = np.zeros(len(names)), 0.0
         rng = np.random.default_rng(3)
@@ -110,19 +114,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-logits))
 
 
-def fit_toxicity(examples: DataFrame, max_examples: int = 8000) -> ToxicityModel:
-    """Train on ``examples (text, toxic)``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 8000) -> ToxicityModel:
+    """Train on the documents of ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` names.
 
-    At most ``max_examples`` rows, chosen by a hash of their text, are brought together as
-    feature numbers.  Rows with ``toxic = 1`` are the confirmed examples; all rows, with
-    their label hidden, are the unlabelled ones.  Only the class prior, the share of toxic
-    rows, is taken from the other labels.  Rows with a null label are left out.  Without
-    toxic examples every text gets the same low score.
+    At most ``max_examples`` of them are used and brought together as feature numbers.
+    Rows with ``toxic = 1`` are the confirmed examples; all rows, with their label hidden,
+    are the unlabelled ones.  Only the class prior, the share of toxic rows, is taken from
+    the other labels.  Without toxic examples every text gets the same low score.
     """
-    chosen = (
-        examples.filter("toxic is not null").select("text", "toxic")
-        .orderBy(F.xxhash64("text")).limit(max_examples)
-    )
+    chosen = labelled_texts(docs, labels, "toxic", max_examples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +143,7 @@ def fit_toxicity(examples: DataFrame, max_examples: int = 8000) -> ToxicityModel
     if not positive.any():
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), float(np.log(1e-3)))
     sets = [np.frombuffer(r.features, "<i4") for r in rows]
-    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     prior = min(0.5, positive.mean())
     return ToxicityModel(*PositiveUnlabelled(prior).fit(owners, np.concatenate(sets), positive))
 

@@ -26,7 +26,9 @@ def made_up_rows(n, seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_toxicity(spark.createDataFrame([*made_up_rows(400, 1), (0, "x", None, ""), (1, None, 0, "")], SCHEMA))
+    rows = spark.createDataFrame([*made_up_rows(400, 1), (500, "x", None, ""), (501, None, 0, ""), (None, "y", 1, "")],
+                                 SCHEMA)
+    return fit_toxicity(rows.drop("toxic"), rows.select("doc_id", "toxic", "text"))
 
 
 def test_held_out_texts(spark, model):
@@ -51,6 +53,6 @@ def test_null_empty_and_very_long_texts(spark, model):
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for rows in (empty, spark.createDataFrame([(1, "fine", 0, "")], SCHEMA)):
-        model = fit_toxicity(rows)
+        model = fit_toxicity(rows, rows)
         assert drop_toxic(spark.createDataFrame([(1, "any text", 0, "")], SCHEMA), model).count() == 1
     assert drop_toxic(empty, model).collect() == []
