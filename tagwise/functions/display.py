@@ -5,7 +5,7 @@ value then unit (``72.2kW``; integral values without ``.0``; ``NaN``, ``INF``,
 ``-INF``), str and uri as is, ref the id, symbol ``^`` plus name, coord
 ``C(lat, lng)`` with trailing zeros trimmed, date ISO, dateTime ISO in its own
 zone with offset (milliseconds only when the fraction is non-zero) then a
-space and the city name.
+space and the city name.  Exported date-times keep microseconds.
 """
 
 from __future__ import annotations
@@ -40,17 +40,29 @@ def offset_text(minutes: Column) -> Column:
                     F.lpad((m % 60).cast("int").cast("string"), 2, "0"))
 
 
-def datetime_text(ts: Column, zone: Column, city: Column) -> Column:
-    """ISO text of an instant in ``zone`` (IANA) with offset, then a space and ``city``."""
-    ntz = ts.cast("timestamp_ntz")
-    local = F.convert_timezone(F.current_timezone(), zone, ntz)
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ntz)
-    offset_min = ((F.unix_micros(local.cast("timestamp")) - F.unix_micros(utc.cast("timestamp")))
-                  / F.lit(60_000_000)).cast("int")
-    has_fraction = (F.unix_micros(ts) % F.lit(1_000_000)) != 0
-    pattern = F.when(has_fraction, F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS")).otherwise(
-        F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"))
-    return F.concat(pattern, offset_text(offset_min), F.lit(" "), city)
+def _wall_minutes(time: Column) -> Column:
+    """Minutes from a fixed day to a time without zone."""
+    return F.datediff(time, F.lit("1970-01-01").cast("date")) * 1440 + F.hour(time) * 60 + F.minute(time)
+
+
+def datetime_text(ts: Column, zone: Column, city: Column, exact: bool = False) -> Column:
+    """ISO text of an instant in ``zone`` (IANA) with offset, then a space and ``city``.
+
+    The fraction has three digits, or six with ``exact`` if the instant needs them.  Wall
+    times are counted from the instant itself, so the session zone plays no part.
+    """
+    micros = F.unix_micros(ts)
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))
+    local = F.convert_timezone(F.lit("UTC"), zone, utc)
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    digits = F.lpad(fraction.cast("string"), 6, "0")
+    short = F.substring(digits, 1, 3)
+    shown = F.when(fraction % 1000 != 0, digits).otherwise(short) if exact else short
+    return F.concat(
+        F.translate(F.substring(local.cast("string"), 1, 19), " ", "T"),
+        F.when(fraction != 0, F.concat(F.lit("."), shown)).otherwise(""),
+        offset_text(_wall_minutes(local) - _wall_minutes(utc)), F.lit(" "), city)
 
 
 def display_text(v: Column, zone: Column | None = None) -> Column:

@@ -25,7 +25,7 @@ def json_value(v: Column, zone: Column) -> Column:
     n = v.getField("n")
     finite = ~F.isnan(n) & (F.abs(n) != F.lit(float("inf")))
     special = F.when(F.isnan(n), F.lit("NaN")).when(n > 0, F.lit("INF")).otherwise(F.lit("-INF"))
-    local = F.rtrim(datetime_text(v.getField("ts"), zone, F.lit("")))
+    local = F.rtrim(datetime_text(v.getField("ts"), zone, F.lit(""), exact=True))
     return (
         F.when(kind.isin("marker", "na", "remove"), _obj(_kind=kind))
         .when(kind == "bool", F.when(v.getField("b"), F.lit("true")).otherwise(F.lit("false")))
@@ -92,7 +92,7 @@ def zinc_value(v: Column, zone: Column) -> Column:
         .when(kind == "symbol", F.concat(F.lit("^"), v.getField("s")))
         .when(kind == "date", F.date_format(v.getField("d"), "yyyy-MM-dd"))
         .when(kind == "time", v.getField("s"))
-        .when(kind == "dateTime", datetime_text(v.getField("ts"), zone, v.getField("tz")))
+        .when(kind == "dateTime", datetime_text(v.getField("ts"), zone, v.getField("tz"), exact=True))
         .when(kind == "coord", F.concat(F.lit("C("), v.getField("lat").cast("string"), F.lit(","),
                                         v.getField("lng").cast("string"), F.lit(")")))
         .when(kind == "xstr", F.concat(dis, F.lit('("'), zinc_escape(v.getField("s")), F.lit('")')))

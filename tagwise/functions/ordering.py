@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tagwise.session import checkpoint_root
+
 
 def dense_positions(df: DataFrame, key: str, base: int = 0, out: str = "pos",
                     order_by: list[str] | None = None) -> DataFrame:
@@ -26,10 +28,13 @@ def dense_positions(df: DataFrame, key: str, base: int = 0, out: str = "pos",
     order = order_by or [key]
     spark = df.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Checkpointed, since it is read twice and range bounds are sampled anew each time.
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

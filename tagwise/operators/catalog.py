@@ -15,7 +15,7 @@ from tagwise.operators.records import promote, snapshot
 from tagwise.sources.tables import small_side
 
 # Java regex classes: a name character is a Unicode letter, digit or underscore.
-NAME_CHARS = r"^[\p{L}\p{N}_]+$"
+NAME_CHARS = r"^[\p{L}\p{N}_]+\z"
 UPPER_FIRST = r"^\p{Lu}"
 LOWER_OR_UNDERSCORE_FIRST = r"^[\p{Ll}_]"
 

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from tagwise.functions.tags import is_marker, ref_id, utc_hour
 from tagwise.operators.records import promote, record_ids
-
-# The walk stops at the first repeated record, so every path is simple; the
-# recursion limit only guards against pathological depth.
-MAX_DEPTH = 1000
+from tagwise.session import checkpoint_root
 
 
 def ref_edges(rec_tags: DataFrame, ref_tag: str) -> DataFrame:
@@ -24,27 +21,24 @@ def ref_edges(rec_tags: DataFrame, ref_tag: str) -> DataFrame:
 def ref_closure(rec_tags: DataFrame, ref_tag: str = "subMeterOf") -> DataFrame:
     """All (meter, ancestor) pairs along ``ref_tag`` with the fewest steps, cycle-safe.
 
-    A recursive CTE walks from each record one edge per step and carries the
-    path, so a cycle ends the walk and a record never lists itself.
+    The pair table is joined with itself, so each round doubles the number of steps it
+    reaches: a chain of a thousand meters takes ten rounds.  A pair keeps its fewest
+    steps, which also ends cycles.  Rounds go on until no pair is new or shorter, and
+    each is cut off by a checkpoint.
     """
-    spark = rec_tags.sparkSession
-    edges = ref_edges(rec_tags, ref_tag)
-    walk = spark.sql(
-        f"""
-        WITH RECURSIVE walk(meter, ancestor, depth, path) AS (
-          SELECT child, parent, 1, array(child) FROM {{edges}} WHERE child <> parent
-          UNION ALL
-          SELECT w.meter, e.parent, w.depth + 1, array_append(w.path, w.ancestor)
-          FROM walk w JOIN {{edges}} e ON e.child = w.ancestor
-          WHERE NOT array_contains(array_append(w.path, w.ancestor), e.parent)
-            AND w.depth < {MAX_DEPTH}
-        )
-        SELECT meter, ancestor, CAST(min(depth) AS INT) AS depth
-        FROM walk WHERE meter <> ancestor GROUP BY meter, ancestor
-        """,
-        edges=edges,
-    )
-    return walk
+    checkpoint_root(rec_tags.sparkSession)
+    pairs = ref_edges(rec_tags, ref_tag).where("child <> parent").select(
+        F.col("child").alias("meter"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    pairs, before = pairs.distinct().checkpoint(), None
+    while True:
+        after = tuple(pairs.agg(F.count("*"), F.sum("depth")).first())
+        if after == before:
+            return pairs
+        before = after
+        higher = pairs.toDF("ancestor", "higher", "more")
+        longer = pairs.join(higher, "ancestor").where("meter <> higher").select(
+            "meter", F.col("higher").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"))
+        pairs = pairs.unionByName(longer).groupBy("meter", "ancestor").agg(F.min("depth").alias("depth")).checkpoint()
 
 
 def hourly_point_means(history: DataFrame, points: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tagwise.functions.ranges import in_range
+from tagwise.model import HISTORY_COLS
 from tagwise.operators.records import points_of_site
 
 VALUE_ORDER = ("val_num", "val_str", "val_bool")
@@ -42,14 +43,13 @@ def history_of_points(history: DataFrame, points: DataFrame, start: Column | Non
     """
     rows = in_range(history, start, end)
     keys = points.select(F.col("rec_id").alias("id")).distinct()
-    return rows.join(keys, "id", "left_semi")
+    return rows.join(keys, "id", "left_semi").select(*HISTORY_COLS)
 
 
 def history_of_site(rec_tags: DataFrame, history: DataFrame, site_id: str,
                     start: Column | None, end: Column | None) -> DataFrame:
     """History of all points of one site in [start, end); rows of unknown ids dropped."""
-    cols = [c for c in history.columns]
-    return history_of_points(history, points_of_site(rec_tags, site_id), start, end).select(*cols)
+    return history_of_points(history, points_of_site(rec_tags, site_id), start, end)
 
 
 def his_extent(history: DataFrame) -> DataFrame:
@@ -194,8 +194,7 @@ def conditional_pick(rows: DataFrame, columns: Sequence[tuple[str, str, str]]) -
 def _slotted_pick(rows: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Number and boolean columns pivoted on a slot number per point.
 
-    The slot table has one row per requested point, a size the caller bounds,
-    so it is broadcast.  The winning repeat's number is the largest number of
+    The winning repeat's number is the largest number of
     the repeats, so numbers need no struct; booleans take the winning struct.
     """
     ids = list(dict.fromkeys(pid for _, pid, _ in columns))
@@ -204,7 +203,7 @@ def _slotted_pick(rows: DataFrame, columns: Sequence[tuple[str, str, str]]) -> D
     used = [vc for vc in SLOTTED_VALUE_COLS if any(c[2] == vc for c in columns)]
     agg_of = {"val_num": F.max("val_num"), "val_bool": F.max(best_value()).getField("val_bool")}
     wide = (
-        rows.join(F.broadcast(slots), "id")
+        rows.join(slots, "id")
         .groupBy("ts").pivot("_slot", list(range(len(ids))))
         .agg(*[agg_of[vc].alias(vc) for vc in used])
     )

@@ -26,7 +26,7 @@ class NoDataToPivot(ValueError):
 
 
 def to_wide(history: DataFrame, ids: Sequence[str] | DataFrame | None = None,
-            names: Mapping[str, str] | None = None, max_points: int = 2000) -> DataFrame:
+            names: Mapping[str, str] | None = None) -> DataFrame:
     """Pivot history to one row per ts, one typed column per point, ordered by ts.
 
     ``ids`` is an ordered id list, a DataFrame whose first column holds the
@@ -34,8 +34,9 @@ def to_wide(history: DataFrame, ids: Sequence[str] | DataFrame | None = None,
     only NA vanish; when no point is left the call fails with ``No data to
     pivot.``.  A point's column takes the value column its rows use most
     (numbers first on a tie); other values of a mixed point are left out, see
-    ``value_profile`` to find such points.  ``names`` renames columns.  More
-    than ``max_points`` remaining points fail the call rather than being cut.
+    ``value_profile`` to find such points.  ``names`` renames columns.  Every point
+    becomes a column, so the id list sets the width; ``site_cube`` serves whole sites
+    in long form.
     """
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.col(ids.columns[0]).alias("id")).distinct()
@@ -43,9 +44,7 @@ def to_wide(history: DataFrame, ids: Sequence[str] | DataFrame | None = None,
     else:
         rows = history if ids is None else history.where(F.col("id").isin(list(ids)))
     profile = value_profile(rows).where(~F.col("all_na"))
-    found = profile.orderBy("id").limit(max_points + 1).collect()
-    if len(found) > max_points:
-        raise ValueError(f"more than {max_points} points to pivot")
+    found = profile.orderBy("id").collect()
     if not found:
         raise NoDataToPivot("No data to pivot.")
     order = list(ids) if ids is not None else [r.id for r in found]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagwise.functions import ranges
 from tagwise.functions.tags import str_text
 from tagwise.functions.zones import zone_of_city
+from tagwise.model import HISTORY_COLS
 from tagwise.operators import history as H
 from tagwise.operators import reshape as W
 from tagwise.operators.records import points_of_site, promote
@@ -105,7 +106,7 @@ def point_history_on_day(spark: SparkSession, folder: str, point: str = P.HOT_PO
     """History of one point for one local calendar day in the point's zone."""
     zone = _point_zone(spark, folder, point)
     start, end = ranges.day_range(day, zone)
-    return ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)), start, end)
+    return ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)), start, end).select(*HISTORY_COLS)
 
 
 POINT_HISTORY_ON_DAY_SQL = f"""SELECT * FROM his_rows WHERE id = '{P.HOT_POINT}'
@@ -118,7 +119,7 @@ def point_history_over_days(spark: SparkSession, folder: str, point: str = P.HOT
     """History of one point from local midnight of ``first`` to local midnight after ``last``."""
     zone = _point_zone(spark, folder, point)
     start, end = ranges.days_range(first, last, zone)
-    return ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)), start, end)
+    return ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)), start, end).select(*HISTORY_COLS)
 
 
 POINT_HISTORY_OVER_DAYS_SQL = f"""SELECT * FROM his_rows WHERE id = '{P.HOT_POINT}'
@@ -131,7 +132,7 @@ def point_history_since(spark: SparkSession, folder: str, point: str = P.HOT_POI
                         start: dt.datetime = OPEN_START) -> DataFrame:
     """History of one point from an instant on, with no upper bound."""
     return ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)),
-                           ranges.instant(start), None)
+                           ranges.instant(start), None).select(*HISTORY_COLS)
 
 
 POINT_HISTORY_SINCE_SQL = f"""SELECT * FROM his_rows WHERE id = '{P.HOT_POINT}'
@@ -183,7 +184,8 @@ def renamed_wide(spark: SparkSession, folder: str,
     if mapping is None:
         first, second = _number_points(spark, folder)
         mapping = {P.HOT_POINT: "a", first: "b", second: "c"}
-    return W.to_wide(_his(spark, folder), list(mapping), names=mapping)
+    columns = [(name, point, "val_num") for point, name in mapping.items()]
+    return H.pick_values(_his(spark, folder), columns).orderBy("ts")
 
 
 _N1 = busiest_point_sql("Number", (P.HOT_POINT,))

@@ -50,7 +50,7 @@ def tag_sql(**fields: str) -> str:
 
 # Change checks shared by the update, remove and rejection SQL; {ops} is the op filter.
 CHANGE_CHECK = """pool AS (SELECT * FROM rec_changes WHERE op IN ({ops})),
-ch AS (SELECT commit_id, rec_no, max(rec_id) AS rec_id, max(mod) AS mod FROM pool GROUP BY 1, 2),
+ch AS (SELECT commit_id, rec_no, max(rec_id) AS rec_id, max(mod) AS mod, max(op) AS op FROM pool GROUP BY 1, 2),
 known AS (SELECT DISTINCT rec_id FROM rec_tags WHERE v IS NOT NULL),
 cm AS (SELECT rec_id, CASE WHEN v.kind = 'dateTime' THEN v.ts END AS cur_mod FROM snap WHERE tag = 'mod'),
 own AS (SELECT ch.*, CASE WHEN ch.rec_id IS NULL OR ch.rec_id NOT IN (SELECT rec_id FROM known) THEN 'unknown_id'
@@ -59,6 +59,6 @@ own AS (SELECT ch.*, CASE WHEN ch.rec_id IS NULL OR ch.rec_id NOT IN (SELECT rec
         FROM ch LEFT JOIN cm USING (rec_id)),
 cl AS (SELECT *, bool_and(r IS NULL) OVER (PARTITION BY commit_id) AS clean FROM own),
 cf AS (SELECT *, CASE WHEN r IS NOT NULL THEN r
-                      WHEN clean AND min(CASE WHEN clean THEN commit_id END) OVER (PARTITION BY rec_id) < commit_id
+                      WHEN min(CASE WHEN clean THEN commit_id END) OVER (PARTITION BY rec_id) < commit_id
                       THEN 'conflict' END AS reason FROM cl),
 checked AS (SELECT *, bool_and(reason IS NULL) OVER (PARTITION BY commit_id) AS ok FROM cf)"""

@@ -3,14 +3,17 @@
 Layout under the store root::
 
     v-<token>/date=YYYY-MM-DD/part-*.parquet    data written by one run
-    _manifest.json                              which version holds each date
+    _manifest-<number>.json                     which versions hold each date
 
-Every write goes to a new version folder; the manifest is then replaced in one
-rename, so readers see either the old or the new table, never a mix, and a
-rerun that writes the same rows replaces them instead of adding copies.
-Replacing some dates writes only those dates and keeps the others where they
-are.  Old version folders are left in place for the owner of the store to
-expire; the store never deletes data.
+Every write goes to a new version folder, then a manifest with the next number is
+renamed into place.  Earlier manifests stay where they are, so there is a complete
+one at every moment: readers take the highest number and see either the old or the
+new table, and a write that stops half way leaves no trace.  Two writers that race
+for a number do not both win; the later one fails.
+
+A date can be replaced, or a run can add its rows to what the date holds, which
+costs only the new rows.  Old version folders and manifests are left in place for the
+owner of the store to expire; the store never deletes data.
 
 Files inside a partition are range-partitioned and sorted by (id, ts), so the
 parquet min/max statistics let an id filter skip row groups.
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 from tagwise.functions.tags import utc_date
 from tagwise.model import HISTORY_COLS
 
-MANIFEST = "_manifest.json"
+MANIFEST = re.compile(r"_manifest-([0-9]+)\.json")
 
 
 class HistoryStore:
@@ -43,36 +47,35 @@ class HistoryStore:
     # manifest -----------------------------------------------------------------
 
     def manifest(self) -> dict:
-        path = self._Path(f"{self.root}/{MANIFEST}")
-        if not self._fs.exists(path):
+        """The manifest with the highest number; an empty one before the first write."""
+        root = self._Path(self.root)
+        numbers = [0]
+        if self._fs.exists(root):
+            found = (MANIFEST.fullmatch(status.getPath().getName()) for status in self._fs.listStatus(root))
+            numbers += [int(match[1]) for match in found if match]
+        if max(numbers) == 0:
             return {"version": 0, "dates": {}}
-        stream = self._fs.open(path)
+        stream = self._fs.open(self._manifest_path(max(numbers)))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads("\n".join(lines))
+        return json.loads(text)
+
+    def _manifest_path(self, version: int):
+        return self._Path(f"{self.root}/_manifest-{version:012d}.json")
 
     def _switch(self, manifest: dict) -> None:
-        tmp = self._Path(f"{self.root}/.{MANIFEST}.{uuid.uuid4().hex}")
+        """Write the manifest aside, then rename it to its number, which nothing holds yet."""
+        tmp = self._Path(f"{self.root}/.manifest.{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        target = self._Path(f"{self.root}/{MANIFEST}")
-        # rename onto an existing file fails on Hadoop file systems: move the
-        # old manifest aside under a unique name first (it is kept, not deleted)
-        if self._fs.exists(target):
-            self._fs.rename(target, self._Path(f"{self.root}/.{MANIFEST}.{manifest['version'] - 1}.old"))
-        if not self._fs.rename(tmp, target):
-            raise OSError(f"could not switch manifest of {self.root}")
+        target = self._manifest_path(manifest["version"])
+        if self._fs.exists(target) or not self._fs.rename(tmp, target):
+            raise OSError(f"another writer changed {self.root}")
 
     def _dates_in(self, version_dir: str) -> list[str]:
         path = self._Path(f"{self.root}/{version_dir}")
@@ -102,7 +105,7 @@ class HistoryStore:
         """Replace the whole table with ``rows``."""
         version_dir = self._write_version(rows)
         old = self.manifest()
-        dates = {d: version_dir for d in self._dates_in(version_dir)}
+        dates = {d: [version_dir] for d in self._dates_in(version_dir)}
         self._switch({"version": old["version"] + 1, "dates": dates, "extra": old.get("extra", {})})
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str | dt.date], extra: dict | None = None) -> None:
@@ -119,12 +122,25 @@ class HistoryStore:
             written = set(self._dates_in(version_dir))
             for d in dates:
                 if d in written:
-                    merged[d] = version_dir
+                    merged[d] = [version_dir]
                 else:
                     merged.pop(d, None)
         meta = {**old.get("extra", {}), **(extra or {})}
         self._switch({"version": old["version"] + 1, "dates": merged, "extra": meta})
 
+    def add_rows(self, rows: DataFrame, extra: dict | None = None) -> None:
+        """Add ``rows`` to what their dates hold; nothing stored is read or written again."""
+        version_dir = self._write_version(rows)
+        old = self.manifest()
+        dates = dict(old["dates"])
+        for d in self._dates_in(version_dir):
+            dates[d] = [*dates.get(d, []), version_dir]
+        self._switch({"version": old["version"] + 1, "dates": dates, "extra": {**old.get("extra", {}), **(extra or {})}})
+
+    def crowded_dates(self, parts: int) -> list[str]:
+        """Dates that more than ``parts`` runs have added to since they were last replaced."""
+        return sorted(d for d, versions in self.manifest()["dates"].items() if len(versions) > parts)
+
     # read ---------------------------------------------------------------------
 
     def read(self) -> DataFrame:
@@ -134,8 +150,9 @@ class HistoryStore:
         if not dates:
             return self.spark.createDataFrame([], schema)
         by_version: dict[str, list[str]] = {}
-        for d, v in sorted(dates.items()):
-            by_version.setdefault(v, []).append(d)
+        for d, versions in sorted(dates.items()):
+            for v in versions:
+                by_version.setdefault(v, []).append(d)
         parts = []
         for v, ds in sorted(by_version.items()):
             base = f"{self.root}/{v}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwise.model import HISTORY_COLS
-from tagwise.sources.history_store import HistoryStore, touched_dates
+from tagwise.sources.history_store import HistoryStore
 from tagwise.sources.tables import stream_table
 
 
@@ -33,10 +33,15 @@ def resolve_samples(rows: DataFrame) -> DataFrame:
 
 
 class HistoryStreamSink:
-    """``foreachBatch`` function merging micro-batches into a HistoryStore."""
+    """``foreachBatch`` function adding micro-batches to a HistoryStore.
 
-    def __init__(self, store_root: str, watermark_delay_s: int = 3600):
+    A batch writes its own rows only, whatever the store holds.  A date that more than
+    ``max_parts`` batches have added to is brought together again.
+    """
+
+    def __init__(self, store_root: str, watermark_delay_s: int = 3600, max_parts: int = 16):
         self.store_root = store_root
+        self.max_parts = max_parts
         self.delay_us = watermark_delay_s * 1_000_000
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,14 +66,11 @@ class HistoryStreamSink:
                 "watermark_us": None if max_seen is None else max_seen - self.delay_us,
                 "late_rows": state.get("late_rows", 0) + int(stats.late or 0),
             }
-            dates = touched_dates(batch)
-            if dates:
-                date_set = [F.lit(d).cast("date") for d in dates]
-                current = store.read().where(F.col("date").isin(date_set)).select(*HISTORY_COLS)
-                merged = resolve_samples(current.unionByName(batch))
-                store.replace_dates(merged, dates, extra)
-            else:
-                store.replace_dates(batch.limit(0), [], extra)
+            store.add_rows(resolve_samples(batch), extra)
+            crowded = store.crowded_dates(self.max_parts)
+            if crowded:
+                held = store.read().where(F.col("date").isin([F.lit(d).cast("date") for d in crowded]))
+                store.replace_dates(resolve_samples(held), crowded)
         finally:
             batch.unpersist()
 
@@ -92,4 +94,5 @@ def late_row_count(spark: SparkSession, store_root: str) -> int:
 
 
 def stored_rows(spark: SparkSession, store_root: str) -> DataFrame:
-    return HistoryStore(spark, store_root).read().select(*HISTORY_COLS)
+    """One row per (id, ts), resolved over what the batches have added."""
+    return resolve_samples(HistoryStore(spark, store_root).read())

@@ -1,8 +1,8 @@
 """Current value per point kept from the history stream: the newest non-NA sample.
 
-Each micro-batch is reduced to one candidate per id and merged with the
-current table by the same maximum, so a late row never replaces a newer one
-and a re-run batch changes nothing.
+Each micro-batch is reduced to one candidate per id and stored as a part of its
+own; reading takes the same maximum over the parts, so a late row never replaces
+a newer one and a re-run batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagwise.operators.history import VALUE_ORDER, not_na
 from tagwise.sources.tables import stream_table
-from tagwise.streaming.tables import SnapshotTable
+from tagwise.streaming.tables import KeyedTable
 
 LATEST_SCHEMA = "id string, ts timestamp, val_bool boolean, val_str string, val_num double"
 
@@ -28,12 +28,10 @@ class LatestSink:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, self.root, LATEST_SCHEMA)
+        table = KeyedTable(batch.sparkSession, self.root, LATEST_SCHEMA, _latest)
         if batch_id <= table.manifest().get("extra", {}).get("last_batch", -1):
             return
-        candidates = _latest(not_na(batch))
-        merged = _latest(table.read().unionByName(candidates))
-        table.write(merged, {"last_batch": batch_id}, sort_by=["id"])
+        table.add(not_na(batch).select("id", "ts", "val_bool", "val_str", "val_num"), {"last_batch": batch_id})
 
 
 def start_latest_stream(spark: SparkSession, folder: str, root: str, checkpoint_dir: str,
@@ -48,4 +46,4 @@ def start_latest_stream(spark: SparkSession, folder: str, root: str, checkpoint_
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
-    return SnapshotTable(spark, root, LATEST_SCHEMA).read()
+    return KeyedTable(spark, root, LATEST_SCHEMA, _latest).read()

@@ -1,10 +1,10 @@
 """Priority arrays kept current from the command stream, with level-8 expiry by event time.
 
 State is the governing command per (id, level): the valid command with the
-greatest ts, then seq.  It is merged per micro-batch by that maximum, so a
-late command never replaces a newer one and a re-run batch changes nothing.
-Expiry is evaluated when the array is read, at an event-time instant (by
-default the latest command time seen).  Invalid commands go to a parquet
+greatest ts, then seq.  Each micro-batch adds a part of its own and reading takes
+that maximum over the parts, so a late command never replaces a newer one and a
+re-run batch changes nothing.  Expiry is evaluated when the array is read, at an
+event-time instant (by default the latest time of any command, valid or not).  Invalid commands go to a parquet
 file sink of their own, which Spark writes exactly once per batch.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagwise import model
 from tagwise.operators import priority
 from tagwise.sources.tables import stream_table
-from tagwise.streaming.tables import SnapshotTable
+from tagwise.streaming.tables import KeyedTable
 
 STATE_SCHEMA = f"id string, level int, ts timestamp, seq long, val {model.TAG_DDL}, who string, duration_s double"
 
@@ -35,19 +35,19 @@ class PrioritySink:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, self.root, STATE_SCHEMA)
+        table = KeyedTable(batch.sparkSession, self.root, STATE_SCHEMA, _governing)
         meta = table.manifest().get("extra", {})
         if batch_id <= meta.get("last_batch", -1):
             return
-        valid = batch.where(priority.valid_command()).persist()
+        batch = batch.persist()
         try:
-            max_us = valid.agg(F.max(F.unix_micros("ts")).alias("m")).first().m
+            max_us = batch.agg(F.max(F.unix_micros("ts")).alias("m")).first().m
             seen = [x for x in (meta.get("max_event_us"), max_us) if x is not None]
-            merged = _governing(table.read().unionByName(_governing(valid)))
-            table.write(merged, {"last_batch": batch_id, "max_event_us": max(seen) if seen else None},
-                        sort_by=["id", "level"])
+            valid = batch.where(priority.valid_command()).select(
+                "id", "level", "ts", "seq", "val", "who", "duration_s")
+            table.add(valid, {"last_batch": batch_id, "max_event_us": max(seen) if seen else None})
         finally:
-            valid.unpersist()
+            batch.unpersist()
 
 
 def start_priority_stream(spark: SparkSession, folder: str, root: str, checkpoint_dir: str,
@@ -74,7 +74,7 @@ def start_priority_stream(spark: SparkSession, folder: str, root: str, checkpoin
 
 def priority_arrays(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The arrays at ``as_of`` (default: the latest command time seen by the stream)."""
-    table = SnapshotTable(spark, root, STATE_SCHEMA)
+    table = KeyedTable(spark, root, STATE_SCHEMA, _governing)
     if as_of is None:
         us = table.manifest().get("extra", {}).get("max_event_us")
         if us is None:
