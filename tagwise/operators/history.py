@@ -11,13 +11,14 @@ Spark aggregates map-side, so a hot point is collapsed before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tagwise.functions.ranges import in_range
+from tagwise.functions.ranges import in_range, local_midnight
 from tagwise.model import HISTORY_COLS
 from tagwise.operators.records import points_of_site
 
@@ -46,6 +47,21 @@ def history_of_points(history: DataFrame, points: DataFrame, start: Column | Non
     return rows.join(keys, "id", "left_semi").select(*HISTORY_COLS)
 
 
+def history_of_month(history: DataFrame, points: DataFrame, first: dt.date, after: dt.date) -> DataFrame:
+    """History rows of ``points (rec_id, iana)`` from local midnight of ``first`` to that of ``after``.
+
+    Each point's range is that of its own zone.  A range that covers all zones reaches
+    the scan.
+    """
+    def midnight(day: dt.date) -> Column:
+        return F.make_timestamp_ltz(F.lit(day.year), F.lit(day.month), F.lit(day.day), F.lit(0), F.lit(0), F.lit(0), F.col("iana"))
+
+    ranges = points.select(F.col("rec_id").alias("id"), midnight(first).alias("_start"), midnight(after).alias("_end"))
+    day = dt.timedelta(days=1)
+    rows = in_range(history, local_midnight(first - day, "UTC"), local_midnight(after + day, "UTC"))
+    return rows.join(ranges.distinct(), "id").where("ts >= _start AND ts < _end").select(*HISTORY_COLS)
+
+
 def history_of_site(rec_tags: DataFrame, history: DataFrame, site_id: str,
                     start: Column | None, end: Column | None) -> DataFrame:
     """History of all points of one site in [start, end); rows of unknown ids dropped."""

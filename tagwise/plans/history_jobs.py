@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.functions import ranges
 from tagwise.functions.tags import str_text
-from tagwise.functions.zones import zone_of_city
+from tagwise.functions.zones import map_cities, zone_of_city
 from tagwise.model import HISTORY_COLS
 from tagwise.operators import history as H
 from tagwise.operators import reshape as W
+from tagwise.operators.filters import Filter, find, has
 from tagwise.operators.records import points_of_site, promote
 from tagwise.plans import params as P
 from tagwise.plans.oracle_parts import BUSIEST_SITE_SQL, SNAP, busiest_point_sql
-from tagwise.sources.tables import read_table
+from tagwise.session import fresh_dir
+from tagwise.sources.tables import read_table, table_path
 
 
 def _his(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +49,38 @@ SELECT h.* FROM his_rows h WHERE h.id IN (SELECT rec_id FROM pts)
 AND h.ts >= {_ts(P.RANGE_START)} AND h.ts < {_ts(P.RANGE_END)}"""
 
 
+DEMAND_POINTS = has("point") & has("demand") & has("equipRef", "siteMeter")
+
+
+def last_month_of_found_points(spark: SparkSession, folder: str, wanted: Filter = DEMAND_POINTS,
+                               day: dt.date = dt.date(2026, 2, 15), out_dir: str | None = None) -> DataFrame:
+    """History of all points that a filter finds, over the calendar month before that of ``day``.
+
+    The month is that of each point's own zone.  Found records without a known zone have no
+    history here; they are written as ``records_without_zone`` below ``out_dir``.
+    """
+    after = day.replace(day=1)
+    first = (after - dt.timedelta(days=1)).replace(day=1)
+    recs = _recs(spark, folder)
+    zones = promote(recs, ["tz"]).select("rec_id", str_text("tz").alias("city"))
+    found = map_cities(find(recs, wanted).join(zones, "rec_id", "left"), read_table(spark, folder, "tz_names"))
+    lost = found.where(~F.col("known")).select("rec_id", "city")
+    lost.write.parquet(table_path(out_dir or fresh_dir(spark, "found-points"), "records_without_zone"))
+    return H.history_of_month(_his(spark, folder), found.where("known"), first, after)
+
+
+LAST_MONTH_SQL = f"""WITH {SNAP},
+city AS (SELECT split_part(iana, '/', -1) AS city, min(iana) AS iana FROM tz_names GROUP BY 1),
+pts AS (SELECT p.rec_id, CASE WHEN z.v.s = 'UTC' THEN 'UTC' ELSE c.iana END AS iana
+  FROM snap p JOIN snap d ON d.rec_id = p.rec_id AND d.tag = 'demand'
+  JOIN snap e ON e.rec_id = p.rec_id AND e.tag = 'equipRef' AND e.v.kind = 'ref'
+  JOIN snap m ON m.rec_id = e.v.s AND m.tag = 'siteMeter'
+  JOIN snap z ON z.rec_id = p.rec_id AND z.tag = 'tz' AND z.v.kind = 'str' LEFT JOIN city c ON c.city = z.v.s
+  WHERE p.tag = 'point')
+SELECT h.* FROM his_rows h JOIN pts ON pts.rec_id = h.id WHERE pts.iana IS NOT NULL
+AND h.ts >= timezone(pts.iana, TIMESTAMP '2026-01-01') AND h.ts < timezone(pts.iana, TIMESTAMP '2026-02-01')"""
+
+
 def history_extent(spark: SparkSession, folder: str) -> DataFrame:
     return H.his_extent(_his(spark, folder))
 
@@ -239,6 +274,27 @@ ID_LIST_HISTORY_SQL = f"""WITH {SNAP}, w AS (
 {_pick_sql([("v0", f"'{P.HOT_POINT}'", "val_num"), ("v1", _N1, "val_num")], _RANGE_SQL)})
 SELECT ts, v0, v1, v0 AS v2 FROM w"""
 
+def id_list_history_on_days(spark: SparkSession, folder: str, ids: Sequence[str] = (P.HOT_POINT,) * 2,
+                            first: dt.date = dt.date(2026, 2, 1), last: dt.date = dt.date(2026, 2, 3)) -> DataFrame:
+    """History of an ordered id list on local days, as positional columns in request order.
+
+    The days run from local midnight of ``first`` to local midnight after ``last`` in each
+    point's own zone; an id without a record or a known zone is an error.
+    """
+    parts = [
+        ranges.in_range(_his(spark, folder).where(F.col("id") == F.lit(point)),
+                        *ranges.days_range(first, last, _point_zone(spark, folder, point))).select(*HISTORY_COLS)
+        for point in dict.fromkeys(ids)
+    ]
+    return W.positional(reduce(DataFrame.unionByName, parts), ids)
+
+
+def three_points_on_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The demand point of the main site and the busiest other Number point, over three local days."""
+    other, _ = _number_points(spark, folder)
+    return id_list_history_on_days(spark, folder, [P.HOT_POINT, other, P.HOT_POINT])
+
+
 INTERP_START = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
 INTERP_END = dt.datetime(2026, 1, 11, tzinfo=dt.timezone.utc)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.operators import records as R
+from tagwise.operators.filters import Filter, has, matching, missing, number, path, text
 from tagwise.plans import params as P
 from tagwise.plans.oracle_parts import SNAP
 from tagwise.session import fresh_dir
@@ -150,3 +151,31 @@ def records_snapshot(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 RECORDS_SNAPSHOT_SQL = f"""WITH {SNAP} SELECT rec_id, pos, tag, v FROM snap"""
+
+
+REPORT_FILTERS = {
+    "site_demand": has("point") & (path("siteRef", "dis") == text(P.HOT_SITE_DIS))
+    & has("equipRef", "siteMeter") & has("demand"),
+    "large_site_points": has("point") & (path("equipRef", "siteRef", "area") >= number(400_000, "ft²")) & missing("trash"),
+    "orphan_meters": has("meter") & ~(has("siteMeter") | has("subMeterOf", "meter")),
+}
+
+
+def filtered_records(spark: SparkSession, folder: str, filters: Mapping[str, Filter] = REPORT_FILTERS) -> DataFrame:
+    """The records that each named filter finds."""
+    return matching(_recs(spark, folder), filters)
+
+
+FILTERED_RECORDS_SQL = f"""WITH {SNAP},
+link AS (SELECT rec_id, tag, v.s AS target FROM snap WHERE v.kind = 'ref'),
+one AS (SELECT l.rec_id, l.tag || '->' || s.tag AS path, s.v FROM link l JOIN snap s ON s.rec_id = l.target),
+two AS (SELECT l.rec_id, l.tag || '->' || o.path AS path, o.v FROM link l JOIN one o ON o.rec_id = l.target),
+has AS (SELECT rec_id, list(tag) AS tags FROM snap GROUP BY rec_id)
+SELECT 'site_demand' AS filter, rec_id FROM has WHERE list_has_all(tags, ['point', 'demand'])
+  AND rec_id IN (SELECT rec_id FROM one WHERE path = 'siteRef->dis' AND v.kind = 'str' AND v.s = '{P.HOT_SITE_DIS}')
+  AND rec_id IN (SELECT rec_id FROM one WHERE path = 'equipRef->siteMeter')
+UNION ALL SELECT 'large_site_points', rec_id FROM has WHERE list_contains(tags, 'point') AND NOT list_contains(tags, 'trash')
+  AND rec_id IN (SELECT rec_id FROM two WHERE path = 'equipRef->siteRef->area' AND v.kind = 'number' AND v.unit = 'ft²'
+                 AND v.n >= 400000)
+UNION ALL SELECT 'orphan_meters', rec_id FROM has WHERE list_contains(tags, 'meter') AND NOT list_contains(tags, 'siteMeter')
+  AND rec_id NOT IN (SELECT rec_id FROM one WHERE path = 'subMeterOf->meter')"""

@@ -18,6 +18,7 @@ CASES = [
     (J.points_with_equip_dis, J.POINTS_WITH_EQUIP_DIS_SQL),
     (J.points_with_site, J.POINTS_WITH_SITE_SQL),
     (J.records_snapshot, J.RECORDS_SNAPSHOT_SQL),
+    (J.filtered_records, J.FILTERED_RECORDS_SQL),
 ]
 
 
