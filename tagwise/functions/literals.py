@@ -32,11 +32,21 @@ UNIT = rf"[{UNIT_FIRST}][{UNIT_FIRST}0-9]*"
 NUMBER = rf"(-?[0-9][0-9_]*(?:\.[0-9][0-9_]*)?(?:[eE][+-]?[0-9]+)?)((?:{UNIT})?)"
 HEX = r"0x[0-9a-fA-F_]+"
 SYMBOL = rf"\^{REF_ID}"
-_FLAT_LIST = rf'\[(?:[^\[\]"]++|{STR})*+\]'
-LIST = rf'\[(?:[^\[\]"]++|{STR}|{_FLAT_LIST})*+\]'
-_FLAT_DICT = rf'\{{(?:[^{{}}"]++|{STR})*+\}}'
-DICT = rf'\{{(?:[^{{}}"]++|{STR}|{_FLAT_DICT})*+\}}'
-NESTED_GRID = r"<<.*?>>"
+# Levels to which lists, dicts and grids may stand inside their own kind.
+NESTING = 12
+
+
+def _nested(opening: str, closing: str, plain: str) -> str:
+    """A bracketed literal that may hold strings and, to ``NESTING`` levels, itself."""
+    pattern = rf'{opening}(?:{plain}|{STR})*+{closing}'
+    for _ in range(NESTING - 1):
+        pattern = rf'{opening}(?:{plain}|{STR}|{pattern})*+{closing}'
+    return pattern
+
+
+LIST = _nested(r"\[", r"\]", r'[^\[\]"]++')
+DICT = _nested(r"\{", r"\}", r'[^{}"]++')
+NESTED_GRID = _nested("<<", ">>", r'[^<>"]++|<(?!<)|>(?!>)')
 
 # One cell of a row line: a run of quoted, bracketed or plain pieces up to a comma.
 # A lone ``C`` is its own piece so that a coordinate is tried first.
@@ -71,6 +81,18 @@ def cells_rejoin(line: Column) -> Column:
     return F.array_join(split_cells(line), ",") == line
 
 
+def valid_literal(text: Column) -> Column:
+    """True for text that a literal rule covers and whose date, if it is one, exists."""
+    day = F.try_to_timestamp(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    instant = F.try_to_timestamp(F.regexp_extract(text, r"^(\S+)", 1))
+    exists = (
+        F.when(text.rlike(f"^{DATE}$"), day.isNotNull())
+        .when(text.rlike(f"^{DATE}T"), instant.isNotNull())
+        .otherwise(F.lit(True))
+    )
+    return text.rlike(VALID_LITERAL) & exists
+
+
 def literal_kind(text: Column) -> Column:
     """Kind of one literal text; ``error`` when no rule matches."""
     expr = None
