@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagwise.functions.zones import local_time, utc_time
+
 CHECK_MARK = "✓"
 
 
@@ -52,9 +54,7 @@ def datetime_text(ts: Column, zone: Column, city: Column, exact: bool = False) -
     times are counted from the instant itself, so the session zone plays no part.
     """
     micros = F.unix_micros(ts)
-    utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))
-    local = F.convert_timezone(F.lit("UTC"), zone, utc)
+    utc, local = utc_time(ts), local_time(ts, zone)
     fraction = F.pmod(micros, F.lit(1_000_000))
     digits = F.lpad(fraction.cast("string"), 6, "0")
     short = F.substring(digits, 1, 3)

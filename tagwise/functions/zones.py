@@ -7,7 +7,7 @@ exactly.  Taking the smallest makes ambiguous cities deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.sources.tables import small_side
@@ -17,6 +17,17 @@ class UnknownZoneError(LookupError):
     """A zone city name matches no IANA zone."""
 
 
+def utc_time(ts: Column) -> Column:
+    """The UTC wall time of an instant, counted from the instant itself, not the session zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def local_time(ts: Column, zone: Column) -> Column:
+    """The wall time of an instant in an IANA zone."""
+    return F.convert_timezone(F.lit("UTC"), zone, utc_time(ts))
+
+
 def zone_dimension(tz_names: DataFrame) -> DataFrame:
     """``(city, iana)`` with one row per city: the smallest matching IANA name."""
     return (

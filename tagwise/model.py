@@ -70,6 +70,12 @@ HISTORY = StructType([
 
 HISTORY_COLS = tuple(f.name for f in HISTORY.fields)
 
+HIS_ARRIVALS = StructType([
+    StructField("seq", LongType()),
+    StructField("arrived_at", TimestampType()),
+    *HISTORY.fields,
+])
+
 POINT_CMDS = StructType([
     StructField("seq", LongType()),
     StructField("id", StringType()),

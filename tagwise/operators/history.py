@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tagwise.functions.ranges import in_range, local_midnight
+from tagwise.functions.zones import local_time
 from tagwise.model import HISTORY_COLS
 from tagwise.operators.records import points_of_site
 
@@ -276,3 +277,18 @@ def history_quality(history: DataFrame, rec_tags: DataFrame) -> DataFrame:
         mismatch.alias("kind_mismatch"), F.coalesce(F.col("_rec"), F.lit(False)).alias("has_record"),
         "max_gap_s",
     )
+
+
+def daily_figures(history: DataFrame, points: DataFrame) -> DataFrame:
+    """Per point and local day: unit, count, least, greatest, mean, first and last value.
+
+    ``points`` has ``id, unit, iana``.  Only finite numbers count; repeats of one timestamp
+    resolve to the greatest.  The day is that of the point's zone, so it may last 23 or 25
+    hours.
+    """
+    finite = F.col("val_num").isNotNull() & ~F.isnan("val_num") & (F.abs("val_num") != F.lit(float("inf")))
+    samples = not_na(history).where(finite).groupBy("id", "ts").agg(F.max("val_num").alias("val"))
+    dated = samples.join(points, "id").withColumn("date", local_time(F.col("ts"), F.col("iana")).cast("date"))
+    return dated.groupBy("id", "date", "unit").agg(
+        F.count(F.lit(1)).alias("n"), F.min("val").alias("val_min"), F.max("val").alias("val_max"),
+        F.avg("val").alias("val_avg"), F.min_by("val", "ts").alias("val_first"), F.max_by("val", "ts").alias("val_last"))

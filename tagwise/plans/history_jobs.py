@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.functions import ranges
-from tagwise.functions.tags import str_text
+from tagwise.functions.tags import is_marker, str_text
 from tagwise.functions.zones import map_cities, zone_of_city
 from tagwise.model import HISTORY_COLS
 from tagwise.operators import history as H
@@ -361,3 +361,30 @@ SELECT p.id, n_rows, n_dup_keys, n_na, n_nonfinite, mixed,
        WHEN kind.kind = 'Str' THEN ms ELSE 0 END AS kind_mismatch,
   rec.id IS NOT NULL AS has_record, g.max_gap_s
 FROM p JOIN d USING (id) JOIN g USING (id) LEFT JOIN kind USING (id) LEFT JOIN rec USING (id)"""
+
+
+def daily_point_figures(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Daily figures of every Number point, by the calendar day of its own zone.
+
+    Points without a known zone are written as ``points_without_zone`` below ``out_dir``.
+    """
+    recs = promote(_recs(spark, folder), ["point", "kind", "unit", "tz"])
+    points = recs.where(is_marker("point") & (str_text("kind") == "Number")).select(
+        F.col("rec_id").alias("id"), str_text("unit").alias("unit"), str_text("tz").alias("city"))
+    points = map_cities(points, read_table(spark, folder, "tz_names"))
+    points.where(~F.col("known")).select("id", "city").write.parquet(
+        table_path(out_dir or fresh_dir(spark, "daily-figures"), "points_without_zone"))
+    return H.daily_figures(_his(spark, folder), points.where("known").select("id", "unit", "iana"))
+
+
+DAILY_FIGURES_SQL = f"""WITH {SNAP},
+city AS (SELECT split_part(iana, '/', -1) AS city, min(iana) AS iana FROM tz_names GROUP BY 1),
+pts AS (SELECT p.rec_id AS id, CASE WHEN u.v.kind = 'str' THEN u.v.s END AS unit,
+  CASE WHEN z.v.s = 'UTC' THEN 'UTC' ELSE c.iana END AS iana
+  FROM snap p JOIN snap k ON k.rec_id = p.rec_id AND k.tag = 'kind' AND k.v.kind = 'str' AND k.v.s = 'Number'
+  JOIN snap z ON z.rec_id = p.rec_id AND z.tag = 'tz' AND z.v.kind = 'str' LEFT JOIN city c ON c.city = z.v.s
+  LEFT JOIN snap u ON u.rec_id = p.rec_id AND u.tag = 'unit' WHERE p.tag = 'point' AND p.v.kind = 'marker'),
+s AS (SELECT id, ts, max(val_num) AS val FROM his_rows WHERE val_na IS NOT TRUE AND isfinite(val_num) GROUP BY id, ts)
+SELECT s.id, CAST(timezone(iana, ts) AS DATE) AS date, unit, count(*) AS n, min(val) AS val_min, max(val) AS val_max,
+  avg(val) AS val_avg, arg_min(val, ts) AS val_first, arg_max(val, ts) AS val_last
+FROM s JOIN pts USING (id) WHERE iana IS NOT NULL GROUP BY 1, 2, 3"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.session import fresh_dir
-from tagwise.streaming import history_stream, latest_stream, priority_stream
+from tagwise.streaming import history_stream, late_rows, latest_stream, priority_stream
 
 
 def streamed_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -52,3 +52,18 @@ SELECT ids.id, CAST(lv.level AS INTEGER) AS level,
   CASE WHEN held THEN val.s END AS s, CASE WHEN held THEN who END AS who,
   CASE WHEN held AND h.level = 8 AND duration_s IS NOT NULL THEN (epoch_us(ts) / 1e6 + duration_s - as_of_s) / 60.0 END AS expires_min
 FROM ids CROSS JOIN lv LEFT JOIN h ON h.id = ids.id AND h.level = lv.level"""
+
+
+def streamed_late_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows that arrived behind the watermark, load by load, from the arrivals read as a stream."""
+    root = root or fresh_dir(spark, "late-rows")
+    late_rows.start_arrival_stream(spark, folder, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return late_rows.late_rows(spark, f"{root}/counts")
+
+
+STREAMED_LATE_ROWS_SQL = """WITH l AS (SELECT arrived_at, max(ts) AS latest FROM his_arrivals GROUP BY 1),
+w AS (SELECT arrived_at, max(latest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 1 HOUR AS watermark FROM l),
+c AS (SELECT arrived_at, watermark, count(*) AS n_rows, count(*) FILTER (WHERE ts < watermark) AS n_late
+      FROM his_arrivals JOIN w USING (arrived_at) GROUP BY 1, 2)
+SELECT *, CAST(sum(n_late) OVER (ORDER BY arrived_at) AS BIGINT) AS late_total FROM c"""

@@ -18,6 +18,7 @@ from tagwise import model
 SCHEMAS: dict[str, StructType] = {
     "rec_tags": model.REC_TAGS,
     "his_rows": model.HISTORY,
+    "his_arrivals": model.HIS_ARRIVALS,
     "point_cmds": model.POINT_CMDS,
     "his_write_rows": model.HIS_WRITE_ROWS,
     "his_write_ids": model.HIS_WRITE_IDS,

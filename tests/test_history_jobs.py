@@ -21,6 +21,7 @@ CASES = [
     (J.id_list_history, J.ID_LIST_HISTORY_SQL),
     (J.filled_grid, J.FILLED_GRID_SQL),
     (J.site_number_cube, J.SITE_NUMBER_CUBE_SQL),
+    (J.daily_point_figures, J.DAILY_FIGURES_SQL),
     (J.last_month_of_found_points, J.LAST_MONTH_SQL),
 ]
 
