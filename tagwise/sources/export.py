@@ -20,7 +20,7 @@ from tagwise.operators.records import promote, snapshot
 from tagwise.sources.tables import small_side
 
 # Names a Zinc column line can carry (no spaces, commas or quotes, not empty).
-ZINC_NAME = r"^[^\s,\"`]+$"
+ZINC_NAME = r"^[^\s,\"`]+\z"
 
 
 def _with_zone(df: DataFrame, tz_names: DataFrame, city: Column) -> DataFrame:
@@ -90,6 +90,11 @@ def site_zinc_documents(rec_tags: DataFrame, tz_names: DataFrame) -> DataFrame:
     return docs.select("site_id", body.alias("body"))
 
 
+def tags_outside_zinc(rec_tags: DataFrame) -> DataFrame:
+    """(site_id, rec_id, tag, v) of tags whose names no Zinc column line can hold."""
+    return site_records(rec_tags).where(~F.col("tag").rlike(ZINC_NAME)).select("site_id", "rec_id", "tag", "v")
+
+
 def history_documents(history: DataFrame, rec_tags: DataFrame, tz_names: DataFrame, ids: Sequence[str],
                       fmt: str = "zinc") -> DataFrame:
     """(id, date, body): one history grid per point and UTC day, in the point's zone.
@@ -99,9 +104,9 @@ def history_documents(history: DataFrame, rec_tags: DataFrame, tz_names: DataFra
     UTC.
     """
     rows = history.where(F.col("id").isin(list(ids)))
-    has_value = ~F.coalesce(F.col("val_na"), F.lit(False))
-    best = F.max(F.struct(has_value.alias("ok"), "val_num", "val_str", "val_bool")).alias("b")
-    samples = rows.groupBy("id", "ts").agg(best)
+    is_na = F.coalesce(F.col("val_na"), F.lit(False))
+    best = F.max(F.when(~is_na, F.struct("val_num", "val_str", "val_bool"))).alias("b")
+    samples = rows.groupBy("id", "ts").agg(best, F.max(is_na).alias("_na"))
     points = promote(rec_tags.where(F.col("rec_id").isin(list(ids))), ["tz", "unit"]).select(
         F.col("rec_id").alias("id"), F.col("tz.s").alias("_city"), F.col("unit.s").alias("_unit"))
     samples = _with_zone(samples.join(points, "id", "left"), tz_names, F.col("_city"))
@@ -109,11 +114,11 @@ def history_documents(history: DataFrame, rec_tags: DataFrame, tz_names: DataFra
     zone = F.coalesce(F.col("_zone"), F.lit("UTC"))
     samples = samples.withColumn("_city2", city).withColumn("_zone2", zone)
     value = (
-        F.when(~F.col("b.ok"), tag_struct(kind=F.lit("na")))
-        .when(F.col("b.val_num").isNotNull(), tag_struct(kind=F.lit("number"), n=F.col("b.val_num"),
+        F.when(F.col("b.val_num").isNotNull(), tag_struct(kind=F.lit("number"), n=F.col("b.val_num"),
                                                           unit=F.col("_unit")))
         .when(F.col("b.val_str").isNotNull(), tag_struct(kind=F.lit("str"), s=F.col("b.val_str")))
         .when(F.col("b.val_bool").isNotNull(), tag_struct(kind=F.lit("bool"), b=F.col("b.val_bool")))
+        .when(F.col("_na"), tag_struct(kind=F.lit("na")))
     )
     ts_tag = tag_struct(kind=F.lit("dateTime"), ts=F.col("ts"), tz=F.col("_city2"))
     end_tag = tag_struct(kind=F.lit("dateTime"), ts=F.col("_end"), tz=F.col("_city2"))
