@@ -1,11 +1,12 @@
 """Licence recognition by sentences and rules.
 
-Licence texts are made of few sentences, used again and again.  A text is cut into
-sentences, each is normalised (lower case, letters and digits only, one space between
-words) and looked up among the known ones.  What remains is a short sequence of sentence
-identifiers, which is matched against rules in their order: a rule names the identifiers
-that must follow one another, and takes them out of the sequence, so a shorter rule further
-down sees only what the longer ones have left.
+Licence texts are made of few sentences, used again and again.  A text is normalised (lower
+case, letters and digits only, one space between words), so line breaks, comment marks and
+punctuation make no difference, and the known sentences are looked up in it wherever they
+stand, the longest first.  What remains is a short sequence of sentence identifiers, which
+is matched against rules in their order: a rule names the identifiers that must follow one
+another, and takes them out of the sequence, so a shorter rule further down sees only what
+the longer ones have left.
 
 Everything is column functions within one scan; documents do not move.
 """
@@ -81,22 +82,32 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-ref"]),
 ]
 
-# Every known sentence has one of these words; texts without them are not cut up.
+# Every known sentence has one of these words; other texts are not searched.
 _LICENCE_WORD = "(?i)licen[sc]e|redistribut|permission|warranty|compliance"
-_SENTENCE_END = r"(?<=[.!?;:])\s+(?=[^a-z\s])|\s*\n\s*\n\s*|\n(?=[\s#/*-]*[A-Z0-9])"
 
 
-def normalised(sentence: Column) -> Column:
+def normalised(text: Column) -> Column:
     """Lower-case letters and digits with single spaces; the holder's name made neutral."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(plain, "^((?:[0-9] )?neither the name of) .{1,200}? (nor the names)", "$1 holder $2")
+    plain = F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
+    return F.regexp_replace(plain, r"\b(neither the name of) .{1,200}? (nor the names)\b", "$1 holder $2")
+
+
+def _any_of(sentences: list[list[str]]) -> str:
+    """A pattern for the longest of ``sentences``, lists of words, with common beginnings written once."""
+    following: dict[str, list[list[str]]] = {}
+    for first, *rest in filter(None, sentences):
+        following.setdefault(first, []).append(rest)
+    branches = [first + "".join(f"(?: {more})?" if [] in rest else f" {more}" for more in [_any_of(rest)] if more)
+                for first, rest in following.items()]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})" if branches else ""
 
 
 def license_sentences(text: Column) -> Column:
     """The identifiers of the known sentences of ``text``, in order."""
     known = F.create_map(*(F.lit(x) for identifier, sentence in SENTENCES for x in (sentence, identifier)))
-    cut = F.split(F.when(text.rlike(_LICENCE_WORD), text).otherwise(""), _SENTENCE_END)
-    return F.filter(F.transform(cut, lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
+    pattern = rf"(?<!\bnot )\b{_any_of([sentence.split() for _, sentence in SENTENCES])}\b"
+    searched = normalised(F.when(text.rlike(_LICENCE_WORD), text).otherwise(""))
+    return F.transform(F.regexp_extract_all(searched, F.lit(pattern), F.lit(0)), lambda s: F.try_element_at(known, s))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,36 @@ NAME = """* Neither the name of Some Body, Inc. nor the names of its
   contributors may be used to endorse or promote products derived from
   this software without specific prior written permission.
 """
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+"""
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+"""
 ROWS = [
     (1, "Prose. Released under the MIT License.\nMore prose.", ["MIT"], []),
     (2, "Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], []),
@@ -26,6 +56,9 @@ ROWS = [
     (6, "You may obtain a copy of the License at", [], ["apache2-copy"]),
     (7, "a licence to print money", [], []), (8, None, [], []), (9, "", [], []),
     (None, "This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], []),
+    (10, MIT, ["MIT"], []), (11, "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + MIT, ["MIT"], []),
+    (12, APACHE, ["Apache-2.0"], []), (13, GPL, ["GPL-3.0-or-later"], []),
+    (14, "SPDX-License-Identifier: MIT\nimport os", ["MIT"], []), (15, "This is not released under the MIT License.", [], ["mit-title"]),
     (9, "word " * 200_000 + ". Released under the MIT License.", ["MIT"], []),
 ]
 
