@@ -1,6 +1,6 @@
 """Licence sentences and rules on made-up documents."""
 
-from tagwise.llm.licenses import RULES, SENTENCES, normalised, scan_licenses
+from tagwise.llm.licenses import LICENCE_WORDS, RULES, SENTENCES, normalised, scan_licenses
 
 BSD = """Copyright (c) 2020, Some Body. All rights reserved.
 
@@ -59,6 +59,17 @@ ROWS = [
     (10, MIT, ["MIT"], []), (11, "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + MIT, ["MIT"], []),
     (12, APACHE, ["Apache-2.0"], []), (13, GPL, ["GPL-3.0-or-later"], []),
     (14, "SPDX-License-Identifier: MIT\nimport os", ["MIT"], []), (15, "This is not released under the MIT License.", [], ["mit-title"]),
+    (16, "This project is licensed under the MIT License - see the LICENSE file for details", ["MIT"], []),
+    (17, "Released under GPLv2+", ["GPL-2.0-or-later"], []), (18, "distributed under the GNU LGPL", ["LGPL-2.0-or-later"], []),
+    (19, "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n" + GPL.replace("3", "2"), ["GPL-2.0-only"], []),
+    (20, GPL.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"], []),
+    (21, "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], []),
+    (22, "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"], []),
+    (23, "This is free and unencumbered software released into the public domain.", ["Unlicense"], []),
+    (24, "has waived all copyright and related or neighboring rights to it", ["CC0-1.0"], []),
+    (25, "a Creative Commons Attribution-ShareAlike 4.0 International License", [], []),
+    (26, "Available under a Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], []),
     (9, "word " * 200_000 + ". Released under the MIT License.", ["MIT"], []),
 ]
 
@@ -74,3 +85,5 @@ def test_sentences_are_normalised_and_rules_know_them(spark):
     known = spark.createDataFrame(SENTENCES, "identifier string, sentence string")
     assert known.filter(normalised(known.sentence) != known.sentence).count() == 0
     assert {i for _, sequence in RULES for i in sequence} <= {i for i, _ in SENTENCES}
+    assert len({s for _, s in SENTENCES}) == len(set(SENTENCES))
+    assert all(any(w in s for w in LICENCE_WORDS) or s.startswith("licensed under ") for _, s in SENTENCES)
