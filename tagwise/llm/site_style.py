@@ -8,9 +8,11 @@ an element, and it counts on how many pages it stands and what it held there.
   carry information.
 * Content: text that recurs on all pages says nothing about any of them.
 
-Each is the entropy over the host's pages, to the base of their number: 0 if all are
-equal, 1 if all differ.  A node's importance is the larger one.  Text in nodes below the
-limit is removed from each page, and so are elements that HTML itself declares to be frame
+Each is the entropy over the host's distinct pages, to the base of their number: 0 if all
+are equal, 1 if all differ.  Copies of a page count once, so they do not make its text look
+like template.  A node's importance is the larger one.  In nodes below the limit, the texts
+that recur are removed from each page, and what only few pages have there stays.  Also
+removed are elements that HTML itself declares to be frame
 (navigation, footers, forms, scripts and so on) or whose class, id or role names them as
 such.  An ``article`` or ``main`` element is content by declaration: only such names
 remove what is in it, so articles that a host repeats stay.
@@ -53,7 +55,10 @@ FRAME_NAME = re.compile(
 PARAGRAPH_LIMITS = FRAME | {"article", "main", "div", "section", "td", "li"}
 LIST_LIMITS = frozenset({"ul", "ol", "dl", "table", "select"})
 RAW = frozenset({"script", "style", "title", "textarea", "iframe", "noscript"})
+# A node must stand on so many distinct pages to be judged, or on all pages of a smaller host.
 MIN_PAGES = 5
+# The share of a node's pages from which on a text recurs.
+RECURRING = 0.01
 
 
 # A comment, a declaration, or a tag with its name and attributes; cut ones reach the end.
@@ -172,7 +177,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page its blocks of text and, for the style tree, what its style nodes hold."""
     for batch in batches:
         for at in range(0, len(batch), 200):
-            part, blocks, nodes = batch.slice(at, 200), [], []
+            part, blocks, nodes, digests = batch.slice(at, 200), [], [], []
             for html in part.column(2):
                 tree = PageTree(html.as_py() or "")
                 held: dict[int, tuple[list, list]] = {}
@@ -181,17 +186,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         styles, texts = held.setdefault(e.path, ([], []))
                         styles.append("|".join(e.styles))
                         texts += e.texts
+                content = {path: _signed(xxhash.xxh3_64_intdigest(" ".join(t), path)) if t else None
+                           for path, (_, t) in held.items()}
                 nodes.append([
-                    {"path": path, "children": _signed(xxhash.xxh3_64_intdigest("/".join(s))),
-                     "content": _signed(xxhash.xxh3_64_intdigest(" ".join(t))) if t else None}
-                    for path, (s, t) in held.items()])
-                blocks.append([{"path": None if e.declared else e.path, "text": text} for e, text in tree.blocks])
+                    {"path": path, "children": _signed(xxhash.xxh3_64_intdigest("/".join(s))), "content": content[path]}
+                    for path, (s, _) in held.items()])
+                blocks.append([{"content": None if e.declared else content[e.path], "text": text}
+                               for e, text in tree.blocks])
+                digests.append(_signed(xxhash.xxh3_64_intdigest(
+                    "\n".join([repr(nodes[-1]), *(text for _, text in tree.blocks)]).encode("utf-8", "surrogatepass"))))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:2], pa.array(blocks, BLOCKS), pa.array(nodes, NODES)],
-                names=["page_id", "url", "blocks", "nodes"])
+                [*part.columns[:2], pa.array(blocks, BLOCKS), pa.array(nodes, NODES), pa.array(digests, pa.int64())],
+                names=["page_id", "url", "blocks", "nodes", "digest"])
 
 
-BLOCKS = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string())]))
+BLOCKS = pa.list_(pa.struct([("content", pa.int64()), ("text", pa.string())]))
 NODES = pa.list_(pa.struct([("path", pa.int64()), ("children", pa.int64()), ("content", pa.int64())]))
 
 
@@ -214,6 +223,20 @@ def style_trees(nodes: DataFrame) -> DataFrame:
         spread("content", "content").drop("pages"), ["host", "path"], "left")
 
 
+def recurring_texts(nodes: DataFrame, limit: float) -> DataFrame:
+    """``host, recurring``: the contents that recur in nodes whose importance is below ``limit``.
+
+    ``nodes`` is as in ``style_trees``; the node with path 0 is the page itself.
+    """
+    trees = style_trees(nodes)
+    hosts = trees.filter("path = 0").select("host", F.col("pages").alias("host_pages"))
+    template = trees.filter(F.greatest("presentation", F.coalesce("content", F.lit(1.0))) < limit).join(hosts, "host").filter(
+        F.col("pages") >= F.least(F.lit(MIN_PAGES), "host_pages")).select("host", "path", "pages")
+    repeated = nodes.filter("content is not null").groupBy("host", "path", "content").agg(F.count("*").alias("n")).filter("n > 1")
+    return repeated.join(template, ["host", "path"]).filter(F.col("n") >= RECURRING * F.col("pages")).groupBy("host").agg(
+        F.collect_set("content").alias("recurring"))
+
+
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
@@ -224,28 +247,26 @@ def main_texts(pages: DataFrame, limit: float = 0.2) -> DataFrame:
     ``text`` has the blocks of the page in order, white space inside them reduced to one
     space, character references decoded; it is empty if nothing is left.  A null or empty
     ``html`` has no text; a null or odd ``url`` counts as one host without a name.  Style
-    nodes on fewer than five pages of a host are too few to judge and stay.  Repeated rows
-    are extracted one by one, an empty table gives no rows, other columns are ignored.
+    nodes on fewer than five distinct pages are too few to judge and stay, unless the host has
+    no more pages; a single page is never judged.  Repeated rows are
+    extracted one by one, an empty table gives no rows, other columns are ignored.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
     folder = fresh_dir(spark, "site-style")
     (
         pages.select("page_id", "url", "html")
-        .mapInArrow(_parse, "page_id long, url string, blocks array<struct<path: long, text: string>>, "
-                            "nodes array<struct<path: long, children: long, content: long>>")
+        .mapInArrow(_parse, "page_id long, url string, blocks array<struct<content: long, text: string>>, "
+                            "nodes array<struct<path: long, children: long, content: long>>, digest long")
         .withColumn("host", host_of(F.col("url"))).write.parquet(f"{folder}/parsed")
     )
     parsed = spark.read.parquet(f"{folder}/parsed")
     (
-        style_trees(parsed.select("host", F.inline("nodes")))
-        .filter((F.col("pages") >= MIN_PAGES)
-                & (F.greatest("presentation", F.coalesce("content", F.lit(1.0))) < limit))
-        .groupBy("host").agg(F.collect_set("path").alias("unimportant"))
-        .write.parquet(f"{folder}/unimportant")
+        parsed.groupBy("host", "digest").agg(F.first("nodes").alias("nodes")).select("host", F.inline("nodes"))
+        .write.parquet(f"{folder}/nodes")
     )
-    judged = parsed.select("page_id", "url", "host", "blocks").join(
-        spark.read.parquet(f"{folder}/unimportant"), "host", "left")
-    left_out = F.coalesce("unimportant", F.array().cast("array<long>"))
-    kept = F.filter("blocks", lambda b: b.path.isNull() | ~F.array_contains(left_out, b.path))
+    recurring_texts(spark.read.parquet(f"{folder}/nodes"), limit).write.parquet(f"{folder}/recurring")
+    judged = parsed.select("page_id", "url", "host", "blocks").join(spark.read.parquet(f"{folder}/recurring"), "host", "left")
+    left_out = F.coalesce("recurring", F.array().cast("array<long>"))
+    kept = F.filter("blocks", lambda b: b.content.isNull() | ~F.array_contains(left_out, b.content))
     return judged.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b.text), " ").alias("text"))

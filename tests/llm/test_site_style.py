@@ -44,6 +44,17 @@ def test_odd_pages(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_copies_and_small_hosts(spark):
+    page = "<body><div class=bar>Welcome</div><div class=post>{}</div></body>".format
+    rows = [(i, "http://copies/", page("one text" if i < 190 else f"text {i}"), "") for i in range(200)]
+    rows += [(200 + i, "http://small/", page(f"text {i}"), "") for i in range(3)]
+    rows += [(300 + i, "http://slots/", page(f"text {i}").replace("Welcome", "Only here" if i == 7 else "Welcome"), "")
+             for i in range(100)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = {i: "one text" if i < 190 else f"text {i}" for i in range(200)} | {200 + i: f"text {i}" for i in range(3)}
+    assert got == want | {300 + i: "Only here text 7" if i == 7 else f"text {i}" for i in range(100)}
+
+
 def texts(html):
     return [text for _, text in PageTree(html).blocks]
 
