@@ -11,6 +11,7 @@ size has been checked, and the automaton goes to all tasks.  Documents never shu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from tagwise.llm.wordhash import byte_table, mix, text_bytes, word_hashes
 
 _WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 MAX_ITEM_CHARACTERS = 50_000_000
 
 
@@ -210,3 +212,48 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10,
         return pa.array(kept, pa.bool_())
 
     return docs.filter(clean(F.col("text")))
+
+
+def _without_quotes(automaton: SuffixAutomaton, text: str, max_longest: int, max_coverage: float) -> str:
+    """``text`` without the hit stretches beyond the limits, also those that a removal brings together."""
+    data = text.encode()
+    while True:
+        words, _ = word_hashes(np.frombuffer(data, np.uint8), np.array([0, len(data)]), _WORDS)
+        hit = np.zeros(len(words) + 2, bool)
+        for a, b in automaton.candidates(words):
+            for start, stop in automaton.hits(words[a:b])[0]:
+                hit[a + start + 1:a + stop + 1] = True
+        edges = np.flatnonzero(np.diff(hit))
+        much = hit.sum() > max_coverage * len(words)
+        beyond = [(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if much or b - a > max_longest]
+        if not beyond:
+            return data.decode()
+        places = [word.span() for word in _WORD.finditer(data)]
+        kept, at = [], 0
+        for a, b in beyond:
+            kept.append(data[at:places[a][0]])
+            at = places[b - 1][1]
+        data = b"".join([*kept, data[at:]])
+
+
+def remove_quotes(docs: DataFrame, items: DataFrame, window: int = 10,
+                  max_longest: int = 0, max_coverage: float = 0.0) -> DataFrame:
+    """``docs`` with the quotes of ``items`` cut out of ``text``; all rows and columns stay.
+
+    A hit stretch is cut, from its first word to its last, if it is longer than
+    ``max_longest`` words or if the hit words make up more than ``max_coverage`` of the text.
+    By default all are cut; a ``max_coverage`` of 1 leaves the length to decide.  Null texts
+    stay null, and what is not cut stays as it was.
+    """
+    shared = _shared_automaton(items, window)
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array) -> pa.Array:
+        out = []
+        for at in range(0, len(texts), 1000):
+            part = texts.slice(at, 1000)
+            out += [_without_quotes(shared.value[0], text.as_py(), max_longest, max_coverage) if hit else text.as_py()
+                    for text, (_, hit, _, _) in zip(part, _judge(shared.value[0], part), strict=True)]
+        return pa.array(out, pa.string())
+
+    return docs.withColumn("text", cut(F.col("text")))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tagwise.llm.decontamination import benchmark_hits, drop_contaminated
+from tagwise.llm.decontamination import benchmark_hits, drop_contaminated, remove_quotes
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,6 +57,21 @@ def test_contaminated_rows_go(spark):
     assert sorted((r.doc_id for r in left.collect()), key=repr) == sorted(clean, key=repr)
 
 
+def test_only_quotes_are_cut(spark):
+    item = " ".join(f"q{i}" for i in range(30))
+    short, long = " ".join(item.split()[:10]), item.upper().replace(" ", ", ")
+    clean = "Überall reiner Text. " * 5_000
+    docs = [(1, f"{clean}{short}! {clean}", ""), (2, f"é {long}. und {short} " + "x " * 60, ""), (3, None, ""), (4, clean, ""),
+            (5, "a q0 q1 q2 q3 q4 " + short + " q5 q6 q7 q8 q9 b", "")]
+    docs, items = spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, item, "")], ITEMS)
+    cut = lambda *limits: {r.doc_id: r.text for r in remove_quotes(docs, items, 10, *limits).collect()}
+    everything = cut()
+    assert everything == {1: f"{clean}! {clean}", 2: "é . und  " + "x " * 60, 3: None, 4: clean, 5: "a  b"}
+    assert cut(20, 1.0)[1] == f"{clean}{short}! {clean}"
+    assert cut(20, 1.0)[2] == f"é . und {short} " + "x " * 60
+    assert cut(50, 0.3)[2] == everything[2]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "")], DOCS), spark.createDataFrame([], ITEMS)
     assert [r.n_hit for r in benchmark_hits(docs, items).collect()] == [0]
