@@ -22,6 +22,8 @@ from tagwise.llm.repeats import remove_repeats
 from tagwise.llm.site_style import main_texts
 from tagwise.llm.token_counts import token_counts
 from tagwise.llm.toxicity import fit_toxicity, toxicity_score
+from tagwise.llm.warc_archive import read_archive, write_archive
+from tagwise.session import fresh_dir
 from tagwise.sources.tables import read_table
 
 
@@ -103,3 +105,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = exact_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as its record in a new WARC archive tells it."""
+    archive = fresh_dir(spark, "warc-archive")
+    write_archive(read_table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
