@@ -20,6 +20,7 @@ from tagwise.llm.packing import pack
 from tagwise.llm.quality import fit_quality, quality_score
 from tagwise.llm.repeats import remove_repeats
 from tagwise.llm.site_style import main_texts
+from tagwise.llm.token_alignment import align
 from tagwise.llm.token_counts import token_counts
 from tagwise.llm.toxicity import fit_toxicity, toxicity_score
 from tagwise.llm.warc_archive import read_archive, write_archive
@@ -112,3 +113,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = fresh_dir(spark, "warc-archive")
     write_archive(read_table(spark, folder, "pages"), archive)
     return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common its links between them are."""
+    found = align(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                  tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    groups = found.groups().withColumn("groups_sha256", digest).drop("groups")
+    return groups.join(found.scores(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
