@@ -35,7 +35,7 @@ from tagwise.session import fresh_dir
 
 HEAD_PAIRS = 1 << 20
 # Tokens whose cuts are merged at once; bounds the memory of a task beside its longest text.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -56,6 +56,11 @@ def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
             else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
 
 
+def id_type(vocabulary: int) -> str:
+    """How ids are packed: little-endian, in two bytes if they fit."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 @dataclass
 class Laid:
     """Texts laid end to end: the ids of both tokenizers, where they end, and where texts end."""
@@ -86,7 +91,7 @@ class Laid:
 class Alignment:
     """Stored tokens of a table of documents and what follows from them.
 
-    ``tokens`` has ``row, doc_id, a, b`` (ids as little-endian 32-bit numbers), ``pairs`` has
+    ``tokens`` has ``row, doc_id, a, b`` (ids as packed numbers, see ``id_type``), ``pairs`` has
     ``pair, n``: the count of every linked id pair, numbered ``a * ids_b + b``.
     """
 
@@ -177,39 +182,51 @@ def _rare_below(steps: list) -> int:
     return lowest
 
 
+def _both(text: str, first: TokenIds, second: SentencePieceProcessor, of_a: list[bytes], of_b: list[bytes]
+          ) -> tuple[memoryview | list, list]:
+    """Ids of a text by both tokenizers, none if they do not give back space+text."""
+    if not text:
+        return [], []
+    a, b, wanted = memoryview(first.encode(" " + text)).cast("I"), second.encode(text), (" " + text).encode()
+    same = b"".join(map(of_b.__getitem__, b)) == wanted and b"".join(map(of_a.__getitem__, a)) == wanted
+    return (a, b) if same else ([], [])
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch], byte_level_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
     first, second = TokenIds(byte_level_file), SentencePieceProcessor(model_file=piece_file)
     first.tokenizer.encode_special_tokens = True
     of_a, of_b = byte_level_tokens(first.tokenizer), piece_tokens(second)
     for batch in batches:
         found_a, found_b = [], []
-        for text in batch.column("text").to_pylist():
-            a, b = b"", []
-            if text:
-                a, b = first.encode(" " + text), second.encode(text)
-                wanted = (" " + text).encode()
-                if (b"".join(map(of_b.__getitem__, b)) != wanted
-                        or b"".join(map(of_a.__getitem__, memoryview(a).cast("I"))) != wanted):
-                    a, b = b"", []
-            found_a.append(a)
-            found_b.append(np.array(b, "<u4").tobytes())
+        for text in batch.column("text"):
+            a, b = _both(text.as_py() or "", first, second, of_a, of_b)
+            found_a.append(np.array(a, id_type(len(of_a))).tobytes())
+            found_b.append(np.array(b, id_type(len(of_b))).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("doc_id"), pa.array(found_a, pa.binary()), pa.array(found_b, pa.binary())],
             names=["row", "doc_id", "a", "b"])
 
 
+def _packed(column: pa.Array, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a batch without copying them, and where each document's ids begin and end."""
+    _, offsets, ids = column.buffers()
+    width = np.dtype(id_type(vocabulary)).itemsize
+    starts = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // width
+    return np.frombuffer(ids or b"", id_type(vocabulary), count=int(starts[-1])), starts
+
+
 def _laid(batches: Iterator[pa.RecordBatch], bytes_a: np.ndarray, bytes_b: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Laid]]:
     """Runs of documents with about ``CHUNK_TOKENS`` tokens, laid end to end."""
     for batch in batches:
-        ids_a, ids_b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-        chunk = np.cumsum([len(a) + len(b) for a, b in zip(ids_a, ids_b)]) // (4 * CHUNK_TOKENS)
+        if not len(batch):
+            continue
+        (all_a, at_a), (all_b, at_b) = _packed(batch.column("a"), len(bytes_a)), _packed(batch.column("b"), len(bytes_b))
+        chunk = (at_a[1:].astype(np.int64) + at_b[1:]) // CHUNK_TOKENS
         edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(batch)]
         for start, end in zip(edges, edges[1:]):
-            if start == end:
-                continue
-            a, b = (np.frombuffer(b"".join(ids[start:end]), "<u4").astype(np.int64) for ids in (ids_a, ids_b))
+            a, b = all_a[at_a[start]:at_a[end]].astype(np.int64), all_b[at_b[start]:at_b[end]].astype(np.int64)
             ends_a, ends_b = np.cumsum(bytes_a[a]), np.cumsum(bytes_b[b])
-            last = np.cumsum([len(x) // 4 for x in ids_a[start:end]])
+            last = at_a[start + 1:end + 1] - at_a[start]
             yield batch.slice(start, end - start), Laid(a, b, ends_a, ends_b, np.append(0, ends_a)[last])
 
 
