@@ -29,10 +29,11 @@ COORD = rf"C\(\s*{DECIMAL}\s*,\s*{DECIMAL}\s*\)"
 XSTR = rf"[A-Z][A-Za-z0-9_]*\({STR}\)"
 UNIT_FIRST = r"A-Za-z%_/$\x{0080}-\x{10FFFF}"
 UNIT = rf"[{UNIT_FIRST}][{UNIT_FIRST}0-9]*"
-NUMBER = rf"(-?[0-9][0-9_]*(?:\.[0-9][0-9_]*)?(?:[eE][+-]?[0-9]+)?)((?:{UNIT})?)"
-HEX = r"0x[0-9a-fA-F_]+"
+NUMBER = rf"(?!0x)(-?[0-9][0-9_]*(?:\.[0-9][0-9_]*)?(?:[eE][+-]?[0-9]+)?)((?:{UNIT})?)"
+HEX = r"0x_*+[0-9a-fA-F][0-9a-fA-F_]*"
 SYMBOL = rf"\^{REF_ID}"
-# Levels to which lists, dicts and grids may stand inside their own kind.
+# Levels to which the patterns below follow lists, dicts and grids inside their own kind;
+# the readers mask deeper ones first (see ``tagwise.functions.nesting``).
 NESTING = 12
 
 
@@ -103,11 +104,17 @@ def literal_kind(text: Column) -> Column:
 
 
 def unescape(inner: Column) -> Column:
-    """Resolve backslash escapes: \\uXXXX (surrogate pairs joined), \\n \\t \\r \\b \\f, \\x -> x."""
+    """Resolve backslash escapes: \\uXXXX (surrogate pairs joined), \\n \\t \\r \\b \\f, \\x -> x.
+
+    Half of a surrogate pair is no character and becomes U+FFFD.
+    """
     pieces = F.regexp_extract_all(inner, F.lit(r"((?:\\u[0-9a-fA-F]{4})+|\\.|[^\\]+)"), 1)
 
     def piece(p: Column) -> Column:
-        hexes = F.regexp_replace(p, r"\\u", "")
+        high, low = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+        whole = F.regexp_replace(p, rf"{high}(?!{low})", r"\\ufffd")
+        whole = F.regexp_replace(whole, rf"(?<!{high}){low}", r"\\ufffd")
+        hexes = F.regexp_replace(whole, r"\\u", "")
         out = F.when(p.startswith("\\u") & (F.length(p) >= 6), F.decode(F.unhex(hexes), "UTF-16BE"))
         for code, char in ESCAPES.items():
             out = out.when(p == F.lit("\\" + code), F.lit(char))
@@ -116,16 +123,27 @@ def unescape(inner: Column) -> Column:
     return F.array_join(F.transform(pieces, piece), "")
 
 
+def hex_value(digits: Column) -> Column:
+    """The double nearest to a hexadecimal number of any length.
+
+    Sixteen leading digits decide, if the last of them is made odd where anything follows.
+    """
+    digits = F.regexp_replace(digits, "^0+(?=.)", "")
+    rest = F.substring(digits, 17, 1 << 30)
+    odd = F.translate(F.upper(F.substring(digits, 16, 1)), "02468ACE", "13579BDF")
+    lead = F.when(rest.rlike("[^0]"), F.concat(F.substring(digits, 1, 15), odd)).otherwise(F.substring(digits, 1, 16))
+    return F.conv(lead, 16, 10).try_cast("double") * F.pow(F.lit(16.0), F.length(rest))
+
+
 def number_value(text: Column) -> tuple[Column, Column]:
     """(value, unit) of a number literal."""
     digits = F.regexp_replace(F.regexp_extract(text, f"^{NUMBER}$", 1), "_", "")
     unit = F.regexp_extract(text, f"^{NUMBER}$", 2)
-    hex_value = F.conv(F.regexp_replace(F.substring(text, F.lit(3), F.length(text) - 2), "_", ""), 16, 10).try_cast("double")
     value = (
         F.when(text == "NaN", F.lit(float("nan")))
         .when(text == "INF", F.lit(float("inf")))
         .when(text == "-INF", F.lit(float("-inf")))
-        .when(text.rlike(f"^{HEX}$"), hex_value)
+        .when(text.rlike(f"^{HEX}$"), hex_value(F.regexp_replace(F.substring(text, 3, 1 << 30), "_", "")))
         .otherwise(digits.try_cast("double"))
     )
     return value, F.when(unit != "", unit)
