@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.functions.tags import col_of, ref_id, tag_struct
+from tagwise.functions.literals import typed_literal
+from tagwise.functions.tags import col_of, ref_id
 from tagwise.operators.records import promote, record_ids
 
 Path = tuple[str, ...]
@@ -74,6 +75,12 @@ def date(value: dt.date) -> Value:
     return Value("date", value)
 
 
+def literal(kind: str, zinc: str) -> Value:
+    """The value of a Zinc literal whose kind is known."""
+    typed = typed_literal(F.lit(zinc), F.lit(kind))
+    return Value(kind, typed.getField(ORDERED_FIELDS[kind]) if kind in ORDERED_FIELDS else typed, typed.getField("unit"))
+
+
 class TagPath:
     """A path whose value can be compared."""
 
@@ -84,7 +91,13 @@ class TagPath:
         def condition(values: Mapping[Path, Column]) -> Column:
             v = values[self.tags]
             alike = (v.getField("kind") == value.kind) & v.getField("unit").eqNullSafe(F.lit(value.unit))
-            tested = test(v.getField(ORDERED_FIELDS[value.kind]), F.lit(value.value))
+            if value.kind in ORDERED_FIELDS:
+                tested = test(v.getField(ORDERED_FIELDS[value.kind]), F.lit(value.value))
+            elif test in (operator.eq, operator.ne):
+                same = v.eqNullSafe(value.value)
+                tested = same if test is operator.eq else ~same
+            else:
+                tested = F.lit(False)
             return v.isNotNull() & F.when(alike, F.coalesce(tested, F.lit(otherwise))).otherwise(F.lit(otherwise))
 
         return Filter(frozenset([self.tags]), condition)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.operators import records as R
+from tagwise.operators.filter_text import matching_texts
 from tagwise.operators.filters import Filter, has, matching, missing, number, path, text
 from tagwise.plans import params as P
 from tagwise.plans.oracle_parts import SNAP
@@ -179,3 +180,32 @@ UNION ALL SELECT 'large_site_points', rec_id FROM has WHERE list_contains(tags,
                  AND v.n >= 400000)
 UNION ALL SELECT 'orphan_meters', rec_id FROM has WHERE list_contains(tags, 'meter') AND NOT list_contains(tags, 'siteMeter')
   AND rec_id NOT IN (SELECT rec_id FROM one WHERE path = 'subMeterOf->meter')"""
+
+
+FILTER_TEXTS = (
+    f'point and siteRef->dis=="{P.HOT_SITE_DIS}" and equipRef->siteMeter and demand',
+    "site and area>=400000ft² or meter and not subMeterOf",
+    "(site or equip) and not trash",
+    'site and dis="X"',
+    "point and (his or",
+)
+
+
+def records_by_filter_text(spark: SparkSession, folder: str, texts: Sequence[str] = FILTER_TEXTS) -> DataFrame:
+    """The records that filters written as text find, and where a text is no filter."""
+    return matching_texts(_recs(spark, folder), texts)
+
+
+RECORDS_BY_FILTER_TEXT_SQL = f"""WITH {SNAP},
+has AS (SELECT rec_id, list(tag) AS tags FROM snap GROUP BY rec_id),
+link AS (SELECT l.rec_id, l.tag, s.tag AS far, s.v FROM snap l JOIN snap s ON s.rec_id = l.v.s WHERE l.v.kind = 'ref')
+SELECT '{FILTER_TEXTS[0]}' AS filter, rec_id, CAST(NULL AS INTEGER) AS error_pos FROM has WHERE list_has_all(tags, ['point', 'demand'])
+  AND rec_id IN (SELECT rec_id FROM link WHERE tag = 'siteRef' AND far = 'dis' AND v.kind = 'str' AND v.s = '{P.HOT_SITE_DIS}')
+  AND rec_id IN (SELECT rec_id FROM link WHERE tag = 'equipRef' AND far = 'siteMeter')
+UNION ALL SELECT '{FILTER_TEXTS[1]}', rec_id, NULL FROM has
+  WHERE list_contains(tags, 'site') AND rec_id IN (
+    SELECT rec_id FROM snap WHERE tag = 'area' AND v.kind = 'number' AND v.unit = 'ft²' AND v.n >= 400000)
+  OR list_contains(tags, 'meter') AND NOT list_contains(tags, 'subMeterOf')
+UNION ALL SELECT '{FILTER_TEXTS[2]}', rec_id, NULL FROM has
+  WHERE list_has_any(tags, ['site', 'equip']) AND NOT list_contains(tags, 'trash')
+UNION ALL SELECT '{FILTER_TEXTS[3]}', NULL, 12 UNION ALL SELECT '{FILTER_TEXTS[4]}', NULL, 17"""
