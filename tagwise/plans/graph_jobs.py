@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagwise.operators import fits, graph
+from tagwise.operators import fits, graph, meter_tree
 from tagwise.plans.oracle_parts import SNAP
 from tagwise.sources.tables import read_table
 
@@ -44,6 +44,34 @@ SELECT pe.equip AS site_meter, pe.hour, pe.kw AS site_kw, coalesce(sub.sub_kw, 0
   CAST(coalesce(sub.n_sub, 0) AS INTEGER) AS n_sub, pe.kw - coalesce(sub.sub_kw, 0) AS diff
 FROM pe JOIN sm ON sm.rec_id = pe.equip LEFT JOIN sub ON sub.site_meter = pe.equip AND sub.hour = pe.hour"""
 
+
+def meter_tree_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly demand of every meter, from its submeters where it has no reading."""
+    return meter_tree.tree_demand(read_table(spark, folder, "rec_tags"), read_table(spark, folder, "his_rows"))
+
+
+# Walks up from every reading and stops below the first meter that has a reading of its own.
+METER_TREE_DEMAND_SQL = f"""WITH RECURSIVE {SNAP},
+m AS (SELECT rec_id AS meter FROM snap WHERE tag = 'meter' AND v.kind = 'marker'),
+e AS (SELECT rec_id AS meter, v.s AS parent FROM snap WHERE tag = 'subMeterOf' AND v.kind = 'ref'
+      AND rec_id IN (SELECT meter FROM m) AND v.s IN (SELECT meter FROM m)),
+w AS (SELECT meter, parent AS above FROM e UNION SELECT w.meter, e.parent FROM w JOIN e ON e.meter = w.above),
+t AS (SELECT e.* FROM e WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.meter = e.parent AND w.above = e.meter)),
+demand AS (SELECT p.rec_id AS id, q.v.s AS meter FROM snap p
+  JOIN snap d ON d.rec_id = p.rec_id AND d.tag = 'demand' AND d.v.kind = 'marker'
+  JOIN snap q ON q.rec_id = p.rec_id AND q.tag = 'equipRef' AND q.v.kind = 'ref'
+  WHERE p.tag = 'point' AND p.v.kind = 'marker'),
+r AS (SELECT DISTINCT * FROM his_rows WHERE val_num IS NOT NULL AND NOT isnan(val_num) AND NOT isinf(val_num)),
+hourly AS (SELECT id, date_trunc('hour', ts) AS hour, avg(val_num) AS kw FROM r GROUP BY 1, 2),
+own AS (SELECT meter, hour, sum(kw) AS kw FROM hourly JOIN demand USING (id) WHERE meter IN (SELECT meter FROM m) GROUP BY 1, 2),
+up AS (SELECT meter AS source, t.parent AS meter, meter AS via, own.hour, own.kw FROM own JOIN t USING (meter)
+  UNION ALL SELECT up.source, t.parent, up.meter, up.hour, up.kw FROM up JOIN t ON t.meter = up.meter
+  WHERE NOT EXISTS (SELECT 1 FROM own WHERE own.meter = up.meter AND own.hour = up.hour)),
+sub AS (SELECT meter, hour, sum(kw) AS kw FROM up GROUP BY 1, 2)
+SELECT coalesce(own.meter, sub.meter) AS meter, coalesce(own.hour, sub.hour) AS hour, own.kw AS own_kw, sub.kw AS sub_kw,
+  coalesce(own.kw, sub.kw) AS total_kw
+FROM own FULL JOIN sub ON sub.meter = own.meter AND sub.hour = own.hour"""
+
 SPEC = "SiteElecMeter"
 SELECTOR = "siteMeter"
 

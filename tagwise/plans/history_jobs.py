@@ -19,6 +19,7 @@ from tagwise.operators.filters import Filter, find, has
 from tagwise.operators.records import points_of_site, promote
 from tagwise.plans import params as P
 from tagwise.plans.oracle_parts import BUSIEST_SITE_SQL, SNAP, busiest_point_sql
+from tagwise.operators.series import hourly_series
 from tagwise.session import fresh_dir
 from tagwise.sources.tables import read_table, table_path
 
@@ -388,3 +389,20 @@ s AS (SELECT id, ts, max(val_num) AS val FROM his_rows WHERE val_na IS NOT TRUE
 SELECT s.id, CAST(timezone(iana, ts) AS DATE) AS date, unit, count(*) AS n, min(val) AS val_min, max(val) AS val_max,
   avg(val) AS val_avg, arg_min(val, ts) AS val_first, arg_max(val, ts) AS val_last
 FROM s JOIN pts USING (id) WHERE iana IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def even_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point's numbers at full hours, interpolated between samples but not across an NA."""
+    return hourly_series(read_table(spark, folder, "his_rows"))
+
+
+EVEN_SERIES_SQL = """WITH s AS (SELECT id, ts, max(val_num) AS v FROM his_rows
+  WHERE val_na IS NOT TRUE AND val_num IS NOT NULL AND NOT isnan(val_num) AND NOT isinf(val_num) GROUP BY 1, 2),
+n AS (SELECT DISTINCT id, ts FROM his_rows WHERE val_na AND (id, ts) NOT IN (SELECT (id, ts) FROM s)),
+span AS (SELECT id, min(ts) AS a, max(ts) AS b FROM s GROUP BY 1),
+h AS (SELECT id, unnest(generate_series(date_trunc('hour', a + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND), b, INTERVAL 1 HOUR)) AS ts FROM span),
+p AS (SELECT h.*, s.ts AS t0, s.v AS v0 FROM h ASOF JOIN s ON s.id = h.id AND s.ts <= h.ts),
+q AS (SELECT p.*, s.ts AS t1, s.v AS v1 FROM p ASOF JOIN s ON s.id = p.id AND s.ts >= p.ts),
+g AS (SELECT q.*, n.ts AS na FROM q ASOF LEFT JOIN n ON n.id = q.id AND n.ts <= q.t1)
+SELECT id, ts, CASE WHEN t0 = ts THEN v0 WHEN na > t0 THEN NULL
+  ELSE v0 + (v1 - v0) * (epoch_us(ts) - epoch_us(t0)) / (epoch_us(t1) - epoch_us(t0)) END AS val, t0 = ts AS sampled FROM g"""
