@@ -30,3 +30,17 @@ def with_next(rows: DataFrame, keys: Sequence[str], at: str, block: str, name: s
     after = blocks.select(*keys, block, F.lead("_first").over(Window.partitionBy(*keys).orderBy(block)).alias("_after"))
     return rows.withColumn(name, inside).join(after, [*keys, block]).withColumn(
         name, F.coalesce(name, "_after")).drop("_after")
+
+
+def with_last(rows: DataFrame, keys: Sequence[str], at: str, block: str, value: str, name: str) -> DataFrame:
+    """``rows`` with column ``name``: the last non-null ``value`` of the same keys before each row.
+
+    ``at`` must be unique per key and grow with ``block``.
+    """
+    before = Window.partitionBy(*keys, block).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.where(F.col(value).isNotNull()).groupBy(*keys, block).agg(F.max_by(value, at).alias("_held"))
+    blocks = rows.select(*keys, block).distinct().join(blocks, [*keys, block], "left")
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*keys, block, F.last("_held", ignorenulls=True).over(earlier).alias("_carried"))
+    return rows.withColumn(name, F.last(value, ignorenulls=True).over(before)).join(carried, [*keys, block]).withColumn(
+        name, F.coalesce(name, "_carried")).drop("_carried")
