@@ -27,20 +27,22 @@ def expiry(ts: str | Column, duration_s: str | Column) -> Column:
     return F.when(duration < ENDLESS_S, F.timestamp_micros(F.unix_micros(ts) + length))
 
 
-def level_changes(cmds: DataFrame) -> DataFrame:
-    """``id, level, ts, seq``: from ``ts`` on the level holds the value of command ``seq``, or none (null).
+def _per_level(cmds: DataFrame) -> DataFrame:
+    """``id, level, ts, c``: the command that counts at each instant; ``next_ts`` is that of the level's next one.
 
-    Of valid commands with the same ts the one with the greatest seq counts.  A timed value
-    ends by itself only if no other command takes the level before.
+    Of valid commands with the same ts the one with the greatest seq counts.
     """
     command = F.struct("seq", F.col("val").isNotNull().alias("holds"), "duration_s")
     ruling = cmds.where(valid_command()).groupBy("id", "level", "ts").agg(F.max(command).alias("c"))
-    ruling = with_next(ruling.withColumn("block", time_block("ts")), ["id", "level"], "ts", "block", "next_ts")
-    starts = ruling.select("id", "level", "ts", F.when(F.col("c.holds"), F.col("c.seq")).alias("seq"))
-    timed = ruling.where((F.col("level") == TIMED_LEVEL) & F.col("c.holds") & F.col("c.duration_s").isNotNull())
+    return with_next(ruling.withColumn("block", time_block("ts")), ["id", "level"], "ts", "block", "next_ts")
+
+
+def _run_out(per_level: DataFrame) -> DataFrame:
+    """``id, level, ts, ended``: timed values that end by themselves, before another command takes the level."""
+    timed = per_level.where((F.col("level") == TIMED_LEVEL) & F.col("c.holds") & F.col("c.duration_s").isNotNull())
     ends = timed.withColumn("end", expiry("ts", "c.duration_s")).where(
         F.col("end").isNotNull() & (F.col("next_ts").isNull() | (F.col("end") < F.col("next_ts"))))
-    return starts.unionByName(ends.select("id", "level", F.col("end").alias("ts"), F.lit(None).cast("long").alias("seq")))
+    return ends.select("id", "level", F.col("end").alias("ts"), F.col("c.seq").alias("ended"))
 
 
 def _ruling(levels: list[Column]) -> Column:
@@ -53,10 +55,12 @@ def _ruling(levels: list[Column]) -> Column:
     return F.coalesce(F.get(F.filter(held, lambda h: h.getField("seq").isNotNull()), F.lit(0)), nothing)
 
 
-def ruling_commands(cmds: DataFrame) -> DataFrame:
-    """``id, start_ts, end_ts, level, seq``: the longest spans ruled by one command, or by none (null)."""
+def _sweep(per_level: DataFrame) -> DataFrame:
+    """``id, ts`` of every change of a level, with what ruled the point ``before`` and rules it ``now``."""
+    starts = per_level.select("id", "level", "ts", F.when(F.col("c.holds"), F.col("c.seq")).alias("seq"))
+    ends = _run_out(per_level).select("id", "level", "ts", F.lit(None).cast("long").alias("seq"))
     names = [f"l{i}" for i in range(1, LEVELS + 1)]
-    changes = level_changes(cmds).groupBy("id", "ts").agg(*[
+    changes = starts.unionByName(ends).groupBy("id", "ts").agg(*[
         F.max(F.when(F.col("level") == i, F.struct("seq"))).alias(name) for i, name in enumerate(names, 1)])
     changes = changes.withColumn("block", time_block("ts"))
     earlier = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,9 +72,11 @@ def ruling_commands(cmds: DataFrame) -> DataFrame:
     swept = changes.join(carried, ["id", "block"]).select(
         "id", "block", "ts", _ruling([F.col(f"{n}_in") for n in names]).alias("entering"),
         _ruling([F.coalesce(F.last(n, ignorenulls=True).over(sofar), F.col(f"{n}_in")) for n in names]).alias("now"))
-    turns = swept.withColumn("before", F.coalesce(F.lag("now").over(order), "entering")).where("NOT now <=> before")
-    return with_next(turns, ["id"], "ts", "block", "end_ts").select(
-        "id", F.col("ts").alias("start_ts"), "end_ts", "now.level", "now.seq")
+    return swept.withColumn("before", F.coalesce(F.lag("now").over(order), "entering")).drop("entering")
+
+
+def _values(cmds: DataFrame) -> DataFrame:
+    return cmds.select("id", "seq", *[F.col(f"val.{f}").alias(f) for f in VALUE_FIELDS], "who")
 
 
 def override_timeline(cmds: DataFrame) -> DataFrame:
@@ -80,6 +86,20 @@ def override_timeline(cmds: DataFrame) -> DataFrame:
     without a value give no row.  At every instant the timeline equals
     :func:`tagwise.operators.priority.effective_value`.
     """
-    values = cmds.select("id", "seq", *[F.col(f"val.{f}").alias(f) for f in VALUE_FIELDS], "who")
-    return ruling_commands(cmds).where(F.col("seq").isNotNull()).join(values, ["id", "seq"]).select(
-        "id", "start_ts", "end_ts", "seq", "level", *VALUE_FIELDS, "who")
+    turns = with_next(_sweep(_per_level(cmds)).where("NOT now <=> before"), ["id"], "ts", "block", "end_ts")
+    spans = turns.where("now.seq IS NOT NULL").select("id", F.col("ts").alias("start_ts"), "end_ts", "now.seq", "now.level")
+    return spans.join(_values(cmds), ["id", "seq"]).select("id", "start_ts", "end_ts", "seq", "level", *VALUE_FIELDS, "who")
+
+
+def expired_overrides(cmds: DataFrame, until: Column) -> DataFrame:
+    """Timed values that ran out at or before ``until``, with what ruled the point from then on.
+
+    ``seq, id, expired_at, level``, the value and ``who``; all but the first three are null where
+    no level held a value then.  A value that was cleared or replaced before its end gives no row.
+    """
+    per_level = _per_level(cmds)
+    ended = _run_out(per_level).where(F.col("ts") <= until).select("id", "ts", "ended")
+    ruled = ended.join(_sweep(per_level), ["id", "ts"]).select(
+        "id", F.col("ts").alias("expired_at"), "ended", "now.level", "now.seq")
+    return ruled.join(_values(cmds), ["id", "seq"], "left").select(
+        F.col("ended").alias("seq"), "id", "expired_at", "level", *VALUE_FIELDS, "who")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.session import fresh_dir
-from tagwise.streaming import history_stream, late_rows, latest_stream, priority_stream
+from tagwise.streaming import expiry_stream, history_stream, late_rows, latest_stream, priority_stream, write_stream
 
 
 def streamed_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -67,3 +67,28 @@ w AS (SELECT arrived_at, max(latest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBO
 c AS (SELECT arrived_at, watermark, count(*) AS n_rows, count(*) FILTER (WHERE ts < watermark) AS n_late
       FROM his_arrivals JOIN w USING (arrived_at) GROUP BY 1, 2)
 SELECT *, CAST(sum(n_late) OVER (ORDER BY arrived_at) AS BIGINT) AS late_total FROM c"""
+
+
+def streamed_writes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stored history after all write batches, read as a stream; equals the merge of all at once."""
+    root = root or fresh_dir(spark, "write-stream")
+    write_stream.start_write_stream(spark, folder, root).awaitTermination()
+    return write_stream.written_history(spark, root)
+
+
+def streamed_expiries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Timed overrides that ran out, with the value in force from then on, from commands read as a stream."""
+    root = root or fresh_dir(spark, "expiry-stream")
+    expiry_stream.start_expiry_stream(spark, folder, root).awaitTermination()
+    return expiry_stream.expiry_reports(spark, root)
+
+
+STREAMED_EXPIRIES_SQL = """WITH v AS (SELECT *, CASE WHEN level = 8 THEN ts + to_microseconds(CAST(ceil(round(duration_s * 1e6, 3)) AS BIGINT)) END AS stop
+  FROM point_cmds WHERE level BETWEEN 1 AND 17 AND (duration_s IS NULL OR (level = 8 AND duration_s > 0))),
+x AS (SELECT seq, id, stop FROM v WHERE stop <= (SELECT max(ts) FROM point_cmds) AND val IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM v AS w WHERE w.id = v.id AND w.level = 8 AND w.ts <= v.stop AND (w.ts > v.ts OR (w.ts = v.ts AND w.seq > v.seq)))),
+g AS (SELECT x.seq, v.level, max({'ts': v.ts, 'seq': v.seq}).seq AS by FROM x JOIN v ON v.id = x.id AND v.ts <= x.stop GROUP BY ALL),
+e AS (SELECT g.seq, arg_min(v.seq, v.level) AS by FROM g JOIN x ON x.seq = g.seq JOIN v ON v.seq = g.by
+  WHERE v.val IS NOT NULL AND (v.stop IS NULL OR v.stop > x.stop) GROUP BY 1)
+SELECT x.seq, x.id, x.stop AS expired_at, v.level, v.val.kind, v.val.n, v.val.unit, v.val.b, v.val.s, v.who
+FROM x LEFT JOIN e ON e.seq = x.seq LEFT JOIN v ON v.seq = e.by"""
