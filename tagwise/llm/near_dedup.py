@@ -121,6 +121,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     ``doc_id`` is kept and names a group only if the group has no other.  An empty table
     gives an empty result; other columns are ignored.
     """
+    return _grouped(docs, words, similarity).drop("text_key")
+
+
+def _grouped(docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with ``text_key``, the hash of the row's text."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = fresh_dir(spark, "near-copies")
@@ -151,9 +156,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "component").select("digest", "component_id")
     return (
-        rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
+        rows.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
         .join(named, "digest", "left")
-        .select("doc_id", "n_shingles",
+        .select("doc_id", "text_key", "n_shingles",
                 F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
                 .alias("component_id"))
     )
@@ -265,12 +270,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80)
     """``docs`` with one document of every group of near duplicates, all columns kept.
 
     The document with the smallest ``doc_id`` stays; rows without a ``doc_id`` stay only
-    where no linked row has one.
+    where no linked row has one.  Rows are told apart by ``doc_id`` and text, so a row that
+    only shares its ``doc_id``, or the lack of one, with a near copy is not touched.
     """
     left_out = (
-        near_duplicates(docs, words, similarity)
+        _grouped(docs, words, similarity)
         .filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_row_key")).distinct()
+        .select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key")).distinct()
     )
-    row_key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return docs.withColumn("_row_key", row_key).join(left_out, "_row_key", "left_anti").select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(left_out["copy_id"]) & (F.xxhash64(docs["text"]) == left_out["copy_key"])
+    return docs.join(left_out, same, "left_anti")

@@ -60,11 +60,20 @@ def test_groups_match_all_pairs(spark, monkeypatch, words, block):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [r for r in made_up_rows()[:-2]]
-    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA), 5, 80)
-    assert kept.columns == ["doc_id", "text", "component_id"]
-    want = [d for d, _, c in brute_force(rows, 5, 80) if d == c]
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
+    """Rows without an id, and other texts under the id of a copy, stay unless they are copies themselves."""
+    rows = made_up_rows()
+    copy = next(d for d, _, c in brute_force(rows, 5, 80) if d is not None and d != c)
+    rows += [(None, "nothing like any other text here", "x"), (copy, "another text under the id of a copy", "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).withColumnRenamed("component_id", "_row_key"), 5, 80)
+    assert kept.columns == ["doc_id", "text", "_row_key"]
+    groups = brute_force([(i, text, None) for i, (_, text, _) in enumerate(rows)], 5, 80)
+    place = {i: group for i, _, group in groups}
+    named = {}
+    for i, (doc_id, _, _) in enumerate(rows):
+        if doc_id is not None:
+            named[place[i]] = min(doc_id, named.get(place[i], doc_id))
+    want = [row for i, row in enumerate(rows) if row[0] == named.get(place[i])]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
 
 
 def test_empty_table(spark):
