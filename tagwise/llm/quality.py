@@ -70,17 +70,21 @@ class ByteNetwork:
             "weights": slope @ np.maximum(heard, 0), "filled": np.array([slope @ filled]), "bias": np.array([slope.sum()]),
         }
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 32,
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, drawn: int = 24, steps: int = 600, batch: int = 32,
             rate: float = 0.01) -> None:
-        """Train on the chunks of each text with Adam; both labels come up equally often."""
+        """Train with Adam on whole texts, padded to a chunk at least; both labels come up equally often.
+
+        Each time that a text comes up, up to ``drawn`` of its chunks are drawn anew.
+        """
         rng = np.random.default_rng(5)
         sides = [np.flatnonzero(labels == side) for side in (0, 1)]
         mean = {k: np.zeros_like(v) for k, v in self.parts.items()}
         spread = {k: np.zeros_like(v) for k, v in self.parts.items()}
         for t in range(1, steps + 1):
             chosen = np.concatenate([rng.choice(side, batch // 2) for side in sides])
-            owners = np.repeat(np.arange(batch), [len(texts[i]) for i in chosen])
-            slopes = self.step(np.concatenate([texts[i] for i in chosen]), owners, labels[chosen])
+            chunks = [drawn_chunks(texts[i], drawn, rng) for i in chosen]
+            owners = np.repeat(np.arange(batch), [len(c) for c in chunks])
+            slopes = self.step(np.concatenate(chunks), owners, labels[chosen])
             pace = rate * (1 - t / (steps + 1)) * (1 - 0.999 ** t) ** 0.5 / (1 - 0.9 ** t)
             for k, slope in slopes.items():
                 mean[k] += 0.1 * (slope - mean[k])
@@ -88,6 +92,13 @@ class ByteNetwork:
                 self.parts[k] -= (pace * mean[k] / (np.sqrt(spread[k]) + 1e-7)).astype(np.float32)
 
 
+def drawn_chunks(text: np.ndarray, most: int, rng: np.random.Generator) -> np.ndarray:
+    """All chunks of a padded text, or ``most`` of them, drawn from the whole text."""
+    n = max(1, (len(text) - LEAD) // HALF - 1)
+    at = np.arange(n) if n <= most else rng.choice(n, most, replace=False)
+    return np.stack([text[i * HALF:i * HALF + LEAD + CHUNK] for i in at])
+
+
 def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one buffer, each from a multiple of 128 on and followed by zeros.
 
@@ -134,11 +145,10 @@ class QualityModel:
         return 1 / (1 + np.exp(-out))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_chunks: int = 24) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> QualityModel:
     """Train on the documents of ``docs (doc_id, text)`` that ``labels (doc_id, quality)`` names.
 
-    At most ``max_examples`` of them are used.  Of a text with more than ``max_chunks`` chunks
-    that many are learned from, spread evenly over the whole text.  With fewer than two
+    At most ``max_examples`` of them are used, with their whole texts.  With fewer than two
     kinds of labels every text gets the same score.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,20 +156,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, ma
             buffer, first, sizes = laid_out(batch.column(0))
             picked = []
             for start, n in zip(first[:-1], _n_halves(sizes), strict=True):
-                at = np.unique(np.linspace(0, max(0, n - 2), max_chunks).astype(int))
-                own = np.concatenate([buffer[start * HALF:(start + n) * HALF + LEAD], np.zeros(HALF, np.uint8)])
-                picked.append(b"".join(own[i * HALF:i * HALF + LEAD + CHUNK].tobytes() for i in at))
+                own = buffer[start * HALF:(start + n) * HALF + LEAD].tobytes()
+                picked.append(own + bytes(max(0, LEAD + CHUNK - len(own))))
             yield pa.RecordBatch.from_arrays([batch.column(1).cast(pa.int32()), pa.array(picked, pa.binary())],
-                                             names=["quality", "chunks"])
+                                             names=["quality", "padded"])
 
     chosen = labelled_texts(docs, labels, "quality", max_examples)
     rows = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        run, "quality int, chunks binary").collect()
+        run, "quality int, padded binary").collect()
     known = np.array([r.quality == 1 for r in rows], np.float32)
     if not 0 < known.sum() < len(known):
         return QualityModel(None, float(known.mean()) if rows else 0.5)
     network = ByteNetwork()
-    network.fit([np.frombuffer(r.chunks, np.uint8).reshape(-1, LEAD + CHUNK) for r in rows], known)
+    network.fit([np.frombuffer(r.padded, np.uint8) for r in rows], known)
     return QualityModel(network)
 
 
