@@ -1,23 +1,27 @@
 """Harmonic packing of tokenised documents into training sequences.
 
-A document is its token ids followed by one separator.  Full sequences are cut
-from it first.  What is left is cut into lengths that divide the capacity: halves,
-quarters, eighths and so on, at most one of each.  A piece of ``capacity / k`` tokens
-belongs to the reciprocal class ``k``, and a sequence of that class holds exactly ``k``
-pieces, so it is full without any search for a place that fits.
-
-Each task fills the sequences of its own documents and needs nothing from other
-tasks: no shuffle, no shared state, and a task that runs again gives the same rows.
-At its end a task has fewer than ``k`` pieces left in a class.  They are dealt to
-sequences of ``k/2, k/4, ...`` pieces, whose lengths are powers of two and need no
-padding either.
+A document is its token ids followed by one separator.  Full sequences are cut from it
+first.  What is left belongs to a reciprocal class by its length: class ``k`` takes lengths
+above ``capacity / (k + 1)`` and up to ``capacity / k``, so a sequence of the class holds
+exactly ``k`` of them whole, without any search for a place that fits.  The gap that stays
+is always shorter than a piece of the class.  It is filled with the front of the next one,
+whose rest goes on to the class of its new length.  So no sequence is padded, and about one
+document is cut per sequence.
+
+Each task fills the sequences of its own documents and needs nothing from other tasks: no
+shuffle, no shared state, and a task that runs again gives the same rows.  At its end a task
+joins the pieces still waiting, the longest first, and cuts them into full sequences and a
+few whose lengths are powers of two and need no padding either.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +40,30 @@ def _token_ids(tokenizer_path: str) -> TokenIds:
 
 
 def harmonic_lengths(n_tokens: int, capacity: int) -> list[int]:
-    """Piece lengths of a document: full sequences, then falling powers of two."""
-    lengths = [capacity] * (n_tokens // capacity)
-    rest = n_tokens % capacity
-    return lengths + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
+    """Piece lengths of a document: full sequences, then what is left.
+
+    A separator that would be left alone takes half a sequence with it.
+    """
+    full, rest = divmod(n_tokens, capacity)
+    if rest == 1 and full and capacity > 1:
+        return [capacity] * (full - 1) + [capacity // 2, capacity // 2 + 1]
+    return [capacity] * full + [rest] * (rest > 0)
+
+
+class Piece(NamedTuple):
+    """Consecutive token ids of a document, as little-endian 32-bit numbers."""
+
+    doc_id: int | None
+    start: int
+    doc_tokens: int
+    ids: bytes
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
+
+    def cut(self, n: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:4 * n]), self._replace(start=self.start + n, ids=self.ids[4 * n:])
 
 
 class HarmonicBins:
@@ -48,32 +72,55 @@ class HarmonicBins:
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity = capacity
         self.next_sequence = first_sequence
-        self.waiting: dict[int, list[tuple]] = {}
-
-    def add(self, piece: tuple, length: int) -> list[tuple]:
-        """The rows of the sequence that ``piece`` fills, if it does."""
-        waiting = self.waiting.setdefault(length, [])
-        waiting.append(piece)
-        if len(waiting) * length < self.capacity:
-            return []
-        self.waiting[length] = []
-        return self._close(waiting, length)
-
-    def _close(self, pieces: list[tuple], length: int) -> list[tuple]:
-        sequence, self.next_sequence = self.next_sequence, self.next_sequence + 1
-        total = len(pieces) * length
-        return [(*p, sequence, i * length, total) for i, p in enumerate(pieces)]
+        self.waiting: dict[int, deque[Piece]] = {}
+
+    def add(self, piece: Piece) -> list[tuple]:
+        """The rows of the sequences that ``piece`` fills, if it does."""
+        rows, new = [], [piece]
+        while new:
+            piece = new.pop()
+            if piece.length == self.capacity:
+                rows += self._fill(deque([piece]), self.capacity)
+                continue
+            members = self.capacity // piece.length
+            waiting = self.waiting.setdefault(members, deque())
+            waiting.append(piece)
+            # Two more than the members: one may not be enough to fill the gap, see _fill.
+            if len(waiting) == members + 2:
+                rows += self._fill(waiting, self.capacity)
+                new += waiting
+                waiting.clear()
+        return rows
 
-    def finish(self) -> list[tuple]:
-        """The pieces still waiting, in sequences that hold a power of two of them."""
-        rows = []
-        for length, waiting in self.waiting.items():
-            while waiting:
-                n = 1 << (len(waiting).bit_length() - 1)
-                rows += self._close(waiting[:n], length)
-                waiting = waiting[n:]
+    def _fill(self, pieces: deque[Piece], length: int) -> list[tuple]:
+        """A sequence of ``length`` tokens from the front of ``pieces``, which keep the rest.
+
+        Where a cut would leave a separator alone, one token more stays with it, and the
+        next piece gives that token.
+        """
+        rows, rests, offset = [], [], 0
+        while offset < length:
+            piece = pieces.popleft()
+            n = min(piece.length, length - offset)
+            if piece.length - n == 1 and n > 1 and pieces:
+                n -= 1
+            front, rest = piece.cut(n)
+            if rest.ids:
+                rests.append(rest)
+            rows.append((front.doc_id, front.start, n, zlib.crc32(front.ids), front.doc_tokens,
+                         self.next_sequence, offset, length))
+            offset += n
+        pieces.extendleft(reversed(rests))
+        self.next_sequence += 1
         return rows
 
+    def finish(self) -> list[tuple]:
+        """The pieces still waiting, in full sequences and one for each power of two in what is left."""
+        pieces = deque(sorted(chain(*self.waiting.values()), key=lambda piece: -piece.length))
+        full, rest = divmod(sum(piece.length for piece in pieces), self.capacity)
+        lengths = [self.capacity] * full + [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1]
+        return [row for length in lengths for row in self._fill(pieces, length)]
+
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, separator: int = 0) -> DataFrame:
     """One row per piece of every row of ``docs`` with its place in a sequence.
@@ -95,11 +142,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, separator:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = memoryview(encoder.encode(text.as_py() or "") + end)
+                ids = encoder.encode(text.as_py() or "") + end
                 start, total = 0, len(ids) // 4
                 for length in harmonic_lengths(total, capacity):
-                    crc = zlib.crc32(ids[4 * start:4 * (start + length)])
-                    rows += bins.add((doc_id, start, length, crc, total), length)
+                    rows += bins.add(Piece(doc_id, start, total, ids[4 * start:4 * (start + length)]))
                     start += length
             yield _batch(rows)
         yield _batch(bins.finish())

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tagwise.llm.packing import harmonic_lengths, pack
+from tagwise.llm.packing import HarmonicBins, Piece, harmonic_lengths, pack
 from tagwise.llm.token_ids import TokenIds
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -58,6 +58,19 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark):
         assert at == pieces[0].sequence_length <= 1024 and at & (at - 1) == 0
 
 
+@pytest.mark.parametrize("lengths", [[205] * 500, [3] * 3000, [1] * 3000, [513, 512] * 50, None])
+def test_few_cuts_and_no_separator_alone(lengths):
+    lengths = lengths or np.random.default_rng(1).integers(1, 1025, 5000).tolist()
+    bins = HarmonicBins(1024, 0)
+    rows = [row for i, n in enumerate(lengths) for row in bins.add(Piece(i, 0, n, bytes(4 * n)))]
+    last = bins.finish()
+    assert sum(row[2] for row in rows + last) == sum(lengths)
+    assert {row[7] for row in rows} <= {1024}
+    assert not [row for row in rows if row[2] == 1 and row[1] == row[4] - 1 and row[4] > 1]
+    sequences = len({row[5] for row in rows + last})
+    assert len(rows + last) <= len(lengths) + 2 * sequences
+
+
 def test_empty_table_and_bad_capacity(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(docs, PATH).collect() == []
