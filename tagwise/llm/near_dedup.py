@@ -12,8 +12,9 @@ start, so copies, however many, cost one row.  For the classes:
    Each class is compared with the leader whose sketch is nearest, on the full sets.
    That joins most of a group of near copies with one comparison per class.
 3. Buckets whose classes are still apart are gathered around their largest component,
-   and what lies outside it is compared with all others on the full sets.  Large
-   gatherings are dealt out in blocks, so no task holds more than two blocks.
+   and what lies outside it is compared with all others: first the sketches, then, for
+   pairs that may be similar by them, the full sets.  Large gatherings are dealt out in
+   blocks, so no task holds more than two blocks.
 
 No step makes all pairs of a group as rows, and no cap drops a candidate.
 """
@@ -35,6 +36,8 @@ SAMPLES, BANDS, BAND_ROWS, SKETCH_BITS = 192, 24, 4, 512
 BLOCK = 1024
 # Sketch estimates err by about 3 points at a similarity of 0.8; this is four times that.
 SKETCH_MARGIN = 0.12
+# Six times the error, where a pair that is passed over has no other chance: one in a billion is lost.
+SURE_MARGIN = 0.18
 _WORDS = byte_table(b" \t\n\x0b\x0c\r")
 _RANDOM = np.random.default_rng(9)
 _FLIPS = _RANDOM.integers(1, 1 << 63, (SAMPLES, 1), dtype=np.uint64)
@@ -176,11 +179,12 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
 
 
 def _member_texts(keyed: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
-    """``set_no, text`` of one document for every class in ``members``."""
-    wanted = classes.select("set_no", "row.*").join(members.select("set_no").distinct(), "set_no")
-    wanted = wanted.select("set_no", F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key"))
+    """``set_no, text, sketch`` of one document for every class in ``members``."""
+    wanted = classes.select("set_no", "sketch", "row.*").join(members.select("set_no").distinct(), "set_no")
+    wanted = wanted.select(
+        "set_no", "sketch", F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key"))
     same = keyed["doc_id"].eqNullSafe(wanted["wanted_id"]) & (keyed["text_key"] == wanted["wanted_key"])
-    return keyed.join(wanted, same).select("set_no", "text").dropDuplicates(["set_no"])
+    return keyed.join(wanted, same).select("set_no", "text", "sketch").dropDuplicates(["set_no"])
 
 
 def _leader_links(classes: DataFrame, members: DataFrame, texts: DataFrame,
@@ -195,6 +199,7 @@ def _leader_links(classes: DataFrame, members: DataFrame, texts: DataFrame,
         .filter(F.col("near") >= similarity / 100 - SKETCH_MARGIN)
         .groupBy("set_no").agg(F.max_by("leader", F.struct("near", "leader")).alias("leader"))
     )
+    texts = texts.select("set_no", "text")
     pairs = nearest.join(texts, "set_no").join(texts.toDF("leader", "leader_text"), "leader")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +223,7 @@ def _similar(common, size, other_size, similarity: int):
 
 def _remaining_links(members: DataFrame, joined: DataFrame, texts: DataFrame,
                      words: int, similarity: int) -> DataFrame:
-    """Links between components that share a bucket, found on the full sets."""
+    """Links between components that share a bucket, found by sketches and proved on the full sets."""
     placed = members.join(joined, members["set_no"] == joined["node"], "left").select(
         "bucket", "set_no", F.coalesce("component", "set_no").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -242,24 +247,31 @@ def _remaining_links(members: DataFrame, joined: DataFrame, texts: DataFrame,
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), outer.alias("outer_block"))
     work = targets.unionByName(seekers).join(texts, "set_no")
 
+    # The most bits in which the sketches of a similar pair may differ.
+    most = SKETCH_BITS / 2 * (1 - np.exp((similarity / 100 - SURE_MARGIN - 1) * 4 * SAMPLES / SKETCH_BITS))
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sets = list(shingle_sets(pa.concat_arrays(table["text"].chunks), words))
         nodes, parts, seeks = (table[c].to_numpy() for c in ("set_no", "component", "seeks"))
         parts = parts.copy()
-        sizes = np.array([len(s) for s in sets])
-        _, code = np.unique(np.concatenate(sets), return_inverse=True)
-        ends = np.cumsum(sizes)
-        marked, found = np.zeros(code.max() + 1, bool), []
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        near = {}
         for i in np.flatnonzero(seeks):
-            own_codes = code[ends[i] - sizes[i]:ends[i]]
-            marked[own_codes] = True
-            common = np.add.reduceat(marked[code], ends - sizes, dtype=np.int64)
-            marked[own_codes] = False
-            near = np.flatnonzero(_similar(common, sizes[i], sizes, similarity) & (parts != parts[i]))
-            for part, j in zip(*np.unique(parts[near], return_index=True), strict=True):
-                found.append((nodes[i], nodes[near[j]]))
-                parts[parts == part] = parts[i]
+            differing = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1)
+            candidates = np.flatnonzero((differing <= most) & (parts != parts[i]))
+            if len(candidates):
+                near[i] = candidates[np.argsort(differing[candidates], kind="stable")]
+        found = []
+        if near:
+            compared = np.unique(np.concatenate([list(near), *near.values()]))
+            sets = dict(zip(compared, shingle_sets(table["text"].take(compared).combine_chunks(), words), strict=True))
+            for i, candidates in near.items():
+                for j in candidates:
+                    if parts[i] == parts[j]:
+                        continue
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if _similar(common, len(sets[i]), len(sets[j]), similarity):
+                        found.append((nodes[i], nodes[j]))
+                        parts[parts == parts[j]] = parts[i]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
