@@ -29,13 +29,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.wordhash import RunHashes, text_bytes
+from tagwise.llm.wordhash import RunHashes, mix, text_bytes
 from tagwise.session import checkpoint_root, fresh_dir
 
 ANCHOR = 50
 PIECE_BYTES = 1 << 20
 BLOCK_BYTES = 8 << 20
 RANGE_KEYS = 1 << 20
+# Spark refuses tables of more than 100,000 buckets; larger inputs get larger buckets.
+MOST_BUCKETS = 50_000
 NONE = np.zeros(0, np.int64)
 
 
@@ -61,7 +63,8 @@ def contexts(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
             owner = (low & np.uint64(0xFFFFFF)).astype(np.int64)
             first = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1])
             n = np.diff(np.append(first, count))
-            found.append((grams[owner[first]], runs(first, n + length - 1), first + at, n))
+            # Anchors are small hashes by choice; mixed, they are dealt evenly by their leading bits.
+            found.append((mix(grams[owner[first]]), runs(first, n + length - 1), first + at, n))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
@@ -247,15 +250,17 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     checkpoint_root(spark)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(total / 25 / RANGE_KEYS)).bit_length()
+    n_buckets = min(MOST_BUCKETS, max(spark.sparkContext.defaultParallelism, total // (32 << 20)))
     folder = fresh_dir(spark, "repeats")
     name = "text_blocks_" + folder.rsplit("-", 1)[1]
     # Bucketed by block, so the answers come to the texts and not the other way round.
     (
         docs.select("doc_id", "text").mapInArrow(_blocks, "block long, ids array<long>, texts array<string>")
-        .write.bucketBy(max(spark.sparkContext.defaultParallelism, total // (32 << 20)), "block")
+        .write.bucketBy(n_buckets, "block")
         .option("path", folder).saveAsTable(name)
     )
     blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its catalog entry: the plan above reads the folder
     for step in range(len(STEPS)):
         blocks = _ask(blocks, step, length, bits)
 

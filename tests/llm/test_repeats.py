@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tagwise.llm import repeats
@@ -54,3 +55,14 @@ def test_long_text_in_pieces_and_empty_table(spark):
     got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert (got[1].n_removed, got[2].n_removed, bytes(got[2].kept)) == (0, 100_150, b"!")
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_anchors_are_dealt_evenly_and_leave_no_table(spark):
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 123, 2_000_000).astype(np.uint8)
+    anchors = np.unique(repeats.contexts(data, np.array([0, len(data)]), 100)[0])
+    for bits in (3, 6):
+        shares = np.bincount((anchors >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) / len(anchors)
+        assert shares.max() < 2 / (1 << bits)
+    remove_repeats(spark.createDataFrame([(1, "x" * 300, "")], SCHEMA)).collect()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("text_blocks_")]
