@@ -11,11 +11,14 @@ an element, and it counts on how many pages it stands and what it held there.
 Each is the entropy over the host's distinct pages, to the base of their number: 0 if all
 are equal, 1 if all differ.  Copies of a page count once, so they do not make its text look
 like template.  A node's importance is the larger one.  In nodes below the limit, the texts
-that recur are removed from each page, and what only few pages have there stays.  Also
-removed are elements that HTML itself declares to be frame
-(navigation, footers, forms, scripts and so on) or whose class, id or role names them as
-such.  An ``article`` or ``main`` element is content by declaration: only such names
-remove what is in it, so articles that a host repeats stay.
+that recur are removed from each page, and what only few pages have there stays.
+
+Tags and names are evidence beside it.  Navigation, footers, asides, scripts and reader
+comments are frame wherever they stand.  Any other element whose tag, class, id or role
+speaks of frame is taken at its word unless it holds most of the page's main text, as page
+builders and page-wide forms do.  Main text is what stands in ``article`` or ``main``, or all
+text where a page has neither.  Inside them the tree decides as elsewhere, but headings and
+nodes with at least half of the main text stay, so articles that a host repeats are kept.
 
 Trees are counted, not collected: every page sends one short row per node, which is
 combined before the shuffle, so a host with a third of all pages is no heavier than others.
@@ -37,8 +40,10 @@ from tagwise.session import checkpoint_root, fresh_dir
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FRAME = frozenset(
-    "nav header footer aside form script style noscript template head title iframe object svg canvas button "
+    "nav footer aside script style noscript template head title iframe object svg canvas button "
     "select textarea dialog menu".split())
+MAYBE_FRAME = frozenset({"header", "form"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup "
     "time tt u var wbr".split())
@@ -50,9 +55,12 @@ ENDS_PARAGRAPH = frozenset(
     "main menu nav ol p pre section table ul".split())
 FRAME_NAME = re.compile(
     r"(?!(?:with|has|no)[-_])(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|"
-    r"popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|masthead|footer|related|share|social|comments?|"
-    r"disqus|replies|subscribe|newsletter|login|search|widget|complementary|contentinfo)(?:[-_].*)?", re.I)
-PARAGRAPH_LIMITS = FRAME | {"article", "main", "div", "section", "td", "li"}
+    r"popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|masthead|footer|related|share|social|"
+    r"subscribe|newsletter|login|search|widget|complementary|contentinfo)(?:[-_].*)?", re.I)
+COMMENTS_NAME = re.compile(r"(?!(?:with|has|no)[-_])(?:.*[-_])?(?:comments?|disqus|replies)(?:[-_].*)?", re.I)
+# The share of a page's main text from which on an element is no frame, whatever its name.
+MAIN_SHARE = 0.75
+PARAGRAPH_LIMITS = FRAME | MAYBE_FRAME | {"article", "main", "div", "section", "td", "li"}
 LIST_LIMITS = frozenset({"ul", "ol", "dl", "table", "select"})
 RAW = frozenset({"script", "style", "title", "textarea", "iframe", "noscript"})
 # A node must stand on so many distinct pages to be judged, or on all pages of a smaller host.
@@ -70,13 +78,20 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))
 
 @dataclass(slots=True)
 class Element:
-    """One element of a page: its style path, child styles and the text directly in it."""
+    """One element of a page: its style path, child styles and the text directly in it.
+
+    ``frame`` is sure, ``maybe_frame`` is judged once the page is read; ``size`` is then the
+    main text in the element.
+    """
 
     tag: str
-    path: int
-    frame: bool
-    declared: bool
+    style: str = ""
+    frame: bool = False
+    maybe_frame: bool = False
+    declared: bool = False
     parent: Element | None = None
+    path: int = 0
+    size: int = 0
     styles: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
 
@@ -88,10 +103,10 @@ class PageTree:
     """
 
     def __init__(self, html: str):
-        self.at = Element("", 0, False, False)
+        self.at = Element("")
         self.elements = [self.at]
-        self.blocks: list[tuple[Element, str]] = []
-        self.pieces: list[str] = []
+        self.pieces: list[tuple[Element, str]] = []
+        self.runs: list[tuple[Element, list[tuple[Element, str]]]] = []
         at = 0
         while tag := MARKUP.search(html, at):
             self._text(html[at:tag.start()])
@@ -106,26 +121,46 @@ class PageTree:
                 at = closing.start() if closing else len(html)
         self._text(html[at:])
         self._break()
-
-    def _block_element(self) -> Element:
-        node = self.at
-        while node.parent and node.tag in INLINE and not node.frame:
-            node = node.parent
-        return node
+        self._judge_names()
+        self.blocks = list(self._blocks())
 
     def _text(self, data: str) -> None:
         if data and not self.at.frame:
-            self.pieces.append(data)
+            self.pieces.append((self.at, data))
 
     def _break(self) -> None:
         """End the block; its text counts for the nearest element that makes blocks."""
         if self.pieces:
-            text = "".join(self.pieces)
+            node = self.at
+            while node.parent and node.tag in INLINE:
+                node = node.parent
+            self.runs.append((node, self.pieces))
+            self.pieces = []
+
+    def _judge_names(self) -> None:
+        """Decide which elements are frame, and name the style paths of all others."""
+        declared = any(e.declared for e in self.elements)
+        for _, pieces in self.runs:
+            for element, data in pieces:
+                if element.declared or not declared:
+                    element.size += len(data.strip())
+        for element in reversed(self.elements[1:]):
+            element.parent.size += element.size
+        self.size = self.elements[0].size
+        for element in self.elements[1:]:
+            above = element.parent
+            element.frame |= above.frame or element.maybe_frame and (
+                not self.size or element.size < MAIN_SHARE * self.size)
+            if not element.frame:
+                above.styles.append(element.style)
+                element.path = xxhash.xxh3_64_intdigest(element.style, above.path) >> 1
+
+    def _blocks(self) -> Iterator[tuple[Element, str]]:
+        for node, pieces in self.runs:
+            text = "".join(data for element, data in pieces if not element.frame)
             if text := " ".join((unescape(text) if "&" in text else text).split()):
-                node = self._block_element()
                 node.texts.append(text)
-                self.blocks.append((node, text))
-            self.pieces = []
+                yield node, text
 
     def _open(self, tag: str, attributes: str) -> bool:
         """Add an element; False if it can hold nothing."""
@@ -143,15 +178,12 @@ class PageTree:
                      for k, a, b, c in ATTRIBUTE.findall(attributes) if k.lower() in ("class", "id", "role")]
         above = self.at
         style = " ".join([tag, *(f"{k}={v}" for k, v in names)])
-        frame = (
-            above.frame or tag in FRAME and not (tag == "header" and above.declared)
-            or tag not in ("html", "body", "article", "main")
-            and any(FRAME_NAME.fullmatch(word) for _, v in names for word in v.split()))
-        path = 0
-        if not frame:
-            above.styles.append(style)
-            path = xxhash.xxh3_64_intdigest(style, above.path) >> 1
-        self.at = Element(tag, path, frame, above.declared or tag in ("article", "main"), above)
+        words = [] if tag in ("html", "body", "article", "main") else [word for _, v in names for word in v.split()]
+        self.at = Element(
+            tag, style, above.frame or tag in FRAME or any(COMMENTS_NAME.fullmatch(word) for word in words),
+            tag in MAYBE_FRAME and not (tag == "header" and above.declared)
+            or any(FRAME_NAME.fullmatch(word) for word in words),
+            above.declared or tag in ("article", "main"), above)
         self.elements.append(self.at)
         return True
 
@@ -173,6 +205,12 @@ def _signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
+def _identity(tree: PageTree, nodes: list[dict]) -> bytes:
+    """What copies of a page have in common: the longest block of a declared article, or else everything."""
+    article = max((text for e, text in tree.blocks if e.declared), key=len, default=None)
+    return (article or "\n".join([repr(nodes), *(text for _, text in tree.blocks)])).encode("utf-8", "surrogatepass")
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page its blocks of text and, for the style tree, what its style nodes hold."""
     for batch in batches:
@@ -181,20 +219,24 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for html in part.column(2):
                 tree = PageTree(html.as_py() or "")
                 held: dict[int, tuple[list, list]] = {}
+                declared = {}
                 for e in tree.elements:
-                    if not e.frame and not e.declared:
+                    if not e.frame:
                         styles, texts = held.setdefault(e.path, ([], []))
                         styles.append("|".join(e.styles))
                         texts += e.texts
-                content = {path: _signed(xxhash.xxh3_64_intdigest(" ".join(t), path)) if t else None
+                        if e.declared:
+                            declared[e.path] = e.tag
+                # In a declared article, headings and the bulk of the text are not judged.
+                kept = {path for path, tag in declared.items()
+                        if tag in HEADINGS or not held[path][1] or 2 * sum(map(len, held[path][1])) >= tree.size}
+                content = {path: _signed(xxhash.xxh3_64_intdigest(" ".join(t), path)) if t and path not in kept else None
                            for path, (_, t) in held.items()}
                 nodes.append([
                     {"path": path, "children": _signed(xxhash.xxh3_64_intdigest("/".join(s))), "content": content[path]}
-                    for path, (s, _) in held.items()])
-                blocks.append([{"content": None if e.declared else content[e.path], "text": text}
-                               for e, text in tree.blocks])
-                digests.append(_signed(xxhash.xxh3_64_intdigest(
-                    "\n".join([repr(nodes[-1]), *(text for _, text in tree.blocks)]).encode("utf-8", "surrogatepass"))))
+                    for path, (s, _) in held.items() if path not in kept])
+                blocks.append([{"content": content[e.path], "text": text} for e, text in tree.blocks])
+                digests.append(_signed(xxhash.xxh3_64_intdigest(_identity(tree, nodes[-1]))))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:2], pa.array(blocks, BLOCKS), pa.array(nodes, NODES), pa.array(digests, pa.int64())],
                 names=["page_id", "url", "blocks", "nodes", "digest"])
@@ -262,7 +304,7 @@ def main_texts(pages: DataFrame, limit: float = 0.2) -> DataFrame:
     )
     parsed = spark.read.parquet(f"{folder}/parsed")
     (
-        parsed.groupBy("host", "digest").agg(F.first("nodes").alias("nodes")).select("host", F.inline("nodes"))
+        parsed.groupBy("host", "digest").agg(F.min("nodes").alias("nodes")).select("host", F.inline("nodes"))
         .write.parquet(f"{folder}/nodes")
     )
     recurring_texts(spark.read.parquet(f"{folder}/nodes"), limit).write.parquet(f"{folder}/recurring")

@@ -55,6 +55,21 @@ def test_copies_and_small_hosts(spark):
     assert got == want | {300 + i: "Only here text 7" if i == 7 else f"text {i}" for i in range(100)}
 
 
+def test_names_and_notices_are_only_evidence(spark):
+    """Made-up pages: articles inside elements named like frame, and a notice without a telling name."""
+    wrapped = "<body><div class=elementor-widget-container><h1>Title {0}</h1><p>words of text {0}</p></div><div class=ad>x</div>"
+    form = "<body><form id=page><nav>Menu</nav><div class='ad-box'>Buy</div><p>a longer text of page {0}</p></form>"
+    notice = "<body><article><h1>Same title</h1><div class=x>We use cookies</div><p>an article with text {0}</p></article>"
+    hosts = {"http://wrapped/": (wrapped, "Title {0} words of text {0}"), "http://form/": (form, "a longer text of page {0}"),
+             "http://notice/": (notice, "Same title an article with text {0}")}
+    rows, want = [], {}
+    for host, (html, text) in hosts.items():
+        for i in range(12):
+            want[len(rows)] = text.format(i)
+            rows.append((len(rows), host, html.format(i), ""))
+    assert {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def texts(html):
     return [text for _, text in PageTree(html).blocks]
 
