@@ -25,7 +25,7 @@ import datetime as dt
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ from tagwise.model import HISTORY_COLS
 MANIFEST = re.compile(r"_manifest-([0-9]+)\.json")
 
 
+Settle = Callable[[DataFrame], DataFrame]
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -90,25 +93,32 @@ class HistoryStore:
 
     # write --------------------------------------------------------------------
 
-    def _write_version(self, rows: DataFrame) -> str:
+    def _write_version(self, rows: DataFrame, settle: Settle | None = None) -> str:
+        """Write ``rows`` to a new version folder, after ``settle`` if given.
+
+        ``settle`` gets the rows with their ``date``, dealt so that all rows of a (date, id, ts)
+        are in one partition.  Grouping by these columns there needs no further shuffle.
+        """
         version_dir = f"v-{uuid.uuid4().hex[:16]}"
-        with_date = rows.select(*HISTORY_COLS).withColumn("date", utc_date(F.col("ts")))
+        dealt = rows.withColumn("date", utc_date(F.col("ts"))).repartitionByRange("date", "id", "ts")
         (
-            with_date.repartitionByRange("date", "id", "ts")
+            (settle(dealt) if settle else dealt)
+            .select(*HISTORY_COLS, "date")
             .sortWithinPartitions("date", "id", "ts")
             .write.partitionBy("date")
             .parquet(f"{self.root}/{version_dir}")
         )
         return version_dir
 
-    def write_all(self, rows: DataFrame) -> None:
+    def write_all(self, rows: DataFrame, settle: Settle | None = None) -> None:
         """Replace the whole table with ``rows``."""
-        version_dir = self._write_version(rows)
+        version_dir = self._write_version(rows, settle)
         old = self.manifest()
         dates = {d: [version_dir] for d in self._dates_in(version_dir)}
         self._switch({"version": old["version"] + 1, "dates": dates, "extra": old.get("extra", {})})
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[str | dt.date], extra: dict | None = None) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[str | dt.date], extra: dict | None = None,
+                      settle: Settle | None = None) -> None:
         """Replace the given dates with ``rows`` (all of whose ts fall on those dates).
 
         ``extra`` (JSON values) is stored in the same manifest switch, so it
@@ -118,7 +128,7 @@ class HistoryStore:
         old = self.manifest()
         merged = dict(old["dates"])
         if dates:
-            version_dir = self._write_version(rows)
+            version_dir = self._write_version(rows, settle)
             written = set(self._dates_in(version_dir))
             for d in dates:
                 if d in written:
@@ -128,9 +138,9 @@ class HistoryStore:
         meta = {**old.get("extra", {}), **(extra or {})}
         self._switch({"version": old["version"] + 1, "dates": merged, "extra": meta})
 
-    def add_rows(self, rows: DataFrame, extra: dict | None = None) -> None:
+    def add_rows(self, rows: DataFrame, extra: dict | None = None, settle: Settle | None = None) -> None:
         """Add ``rows`` to what their dates hold; nothing stored is read or written again."""
-        version_dir = self._write_version(rows)
+        version_dir = self._write_version(rows, settle)
         old = self.manifest()
         dates = dict(old["dates"])
         for d in self._dates_in(version_dir):

@@ -25,10 +25,10 @@ def sample_rank() -> Column:
 
 
 def resolve_samples(rows: DataFrame) -> DataFrame:
-    """One row per (id, ts) by the stream's repeat rule."""
+    """One row per (date, id, ts) by the stream's repeat rule."""
     return (
-        rows.groupBy("id", "ts").agg(F.max(sample_rank()).alias("r"))
-        .select("id", "ts", "r.val_bool", "r.val_str", "r.val_num", "r.val_na")
+        rows.groupBy("date", "id", "ts").agg(F.max(sample_rank()).alias("r"))
+        .select("date", "id", "ts", "r.val_bool", "r.val_str", "r.val_num", "r.val_na")
     )
 
 
@@ -50,29 +50,25 @@ class HistoryStreamSink:
         state = store.manifest().get("extra", {})
         if batch_id <= state.get("last_batch", -1):
             return
-        batch = batch.select(*HISTORY_COLS).persist()
-        try:
-            watermark = state.get("watermark_us")
-            stats = batch.agg(
-                F.max(F.unix_micros("ts")).alias("max_us"),
-                F.count(F.when(F.unix_micros("ts") < F.lit(watermark), True)).alias("late")
-                if watermark is not None else F.lit(0).alias("late"),
-            ).first()
-            seen = [x for x in (state.get("max_event_us"), stats.max_us) if x is not None]
-            max_seen = max(seen) if seen else None
-            extra = {
-                "last_batch": batch_id,
-                "max_event_us": max_seen,
-                "watermark_us": None if max_seen is None else max_seen - self.delay_us,
-                "late_rows": state.get("late_rows", 0) + int(stats.late or 0),
-            }
-            store.add_rows(resolve_samples(batch), extra)
-            crowded = store.crowded_dates(self.max_parts)
-            if crowded:
-                held = store.read().where(F.col("date").isin([F.lit(d).cast("date") for d in crowded]))
-                store.replace_dates(resolve_samples(held), crowded)
-        finally:
-            batch.unpersist()
+        watermark = state.get("watermark_us")
+        stats = batch.agg(
+            F.max(F.unix_micros("ts")).alias("max_us"),
+            F.count(F.when(F.unix_micros("ts") < F.lit(watermark), True)).alias("late")
+            if watermark is not None else F.lit(0).alias("late"),
+        ).first()
+        seen = [x for x in (state.get("max_event_us"), stats.max_us) if x is not None]
+        max_seen = max(seen) if seen else None
+        extra = {
+            "last_batch": batch_id,
+            "max_event_us": max_seen,
+            "watermark_us": None if max_seen is None else max_seen - self.delay_us,
+            "late_rows": state.get("late_rows", 0) + int(stats.late or 0),
+        }
+        store.add_rows(batch, extra, resolve_samples)
+        crowded = store.crowded_dates(self.max_parts)
+        if crowded:
+            held = store.read().where(F.col("date").isin([F.lit(d).cast("date") for d in crowded]))
+            store.replace_dates(held, crowded, settle=resolve_samples)
 
 
 def start_history_stream(spark: SparkSession, folder: str, store_root: str, checkpoint_dir: str,
@@ -95,4 +91,6 @@ def late_row_count(spark: SparkSession, store_root: str) -> int:
 
 def stored_rows(spark: SparkSession, store_root: str) -> DataFrame:
     """One row per (id, ts), resolved over what the batches have added."""
-    return resolve_samples(HistoryStore(spark, store_root).read())
+    # Few keys are in more than one part, so rows are sorted once, after the shuffle.
+    rows = HistoryStore(spark, store_root).read().repartition("date", "id", "ts")
+    return resolve_samples(rows).select(*HISTORY_COLS)

@@ -80,3 +80,25 @@ def test_stream_reads_a_folder_table_by_any_path(spark, tmp_path, scheme):
     )
     query.awaitTermination()
     assert len(rows) == 3
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """How often each write to a store shuffles its rows, by the plan of what is written."""
+    frame, counts = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def counted(rows, *columns):
+        out = sort(rows, *columns)
+        counts.append(out._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return out
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", counted)
+    return counts
+
+
+def test_a_micro_batch_is_shuffled_once(spark, tmp_path, shuffles):
+    root = str(tmp_path / "store")
+    HistoryStreamSink(root)(samples(spark, ("a", 1, 1), ("a", 1, 7), ("b", 2, 2)), 0)
+    assert shuffles == [1]
+    assert values(HistoryStore(spark, root).read()) == [("a", 1, 7.0), ("b", 2, 2.0)]
