@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagwise.functions.tags import utc_date
 from tagwise.model import HISTORY_COLS
 from tagwise.sources.history_store import HistoryStore, touched_dates
 
 
-def merge_writes(history: DataFrame, writes: DataFrame) -> DataFrame:
-    """History after applying writes (history rows with ``seq``).
+def latest_writes_win(rows: DataFrame) -> DataFrame:
+    """Stored rows (``seq`` null) and writes (with ``seq``) brought together per (date, id, ts).
+
+    The write with the highest seq replaces all other rows of its key; stored rows of other keys
+    stay, exact repeats collapsed to one (rows of one key with different values all stay).
+    """
+    write = F.when(F.col("seq").isNotNull(), F.struct("seq", "val_bool", "val_str", "val_num", "val_na"))
+    top = F.max("write").over(Window.partitionBy("date", "id", "ts"))
+    ranked = rows.distinct().withColumn("write", write).withColumn("top", top)
+    return ranked.where(F.col("top").isNull() | (F.col("write") == F.col("top")))
+
+
+def apply_writes(store: HistoryStore, writes: DataFrame, dates: Iterable[str], extra: dict | None = None) -> None:
+    """Rewrite the given dates of a store with ``writes`` (history rows with ``seq``) over their rows.
 
-    For every (id, ts) written, the write with the highest seq replaces all
-    stored rows of that key; other stored rows stay, exact repeats collapsed
-    to one (rows of one key with different values all stay).
+    Stored rows and writes are dealt together for the new files, so they meet without a join.
     """
-    latest = (
-        writes.groupBy("id", "ts")
-        .agg(F.max(F.struct("seq", "val_bool", "val_str", "val_num", "val_na")).alias("w"))
-        .select("id", "ts", "w.val_bool", "w.val_str", "w.val_num", "w.val_na")
-    )
-    kept = history.select(*HISTORY_COLS).join(latest.select("id", "ts"), ["id", "ts"], "left_anti").distinct()
-    return kept.unionByName(latest)
+    on_dates = [F.lit(d).cast("date") for d in dates]
+    stored = store.read().where(F.col("date").isin(on_dates)).select(*HISTORY_COLS, F.lit(None).cast("long").alias("seq"))
+    written = writes.where(utc_date(F.col("ts")).isin(on_dates)).select(*HISTORY_COLS, "seq")
+    store.replace_dates(stored.unionByName(written), dates, extra, latest_writes_win)
 
 
 def upsert_store(store: HistoryStore, writes: DataFrame) -> None:
     """Apply writes to a store, rewriting only the date partitions they touch."""
-    dates = touched_dates(writes)
-    current = store.read()
-    touched = current.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False))
-    keep_dates = writes.where(utc_date(F.col("ts")).isin([F.lit(d).cast("date") for d in dates]))
-    merged = merge_writes(touched, keep_dates)
-    store.replace_dates(merged, dates)
+    apply_writes(store, writes, touched_dates(writes))

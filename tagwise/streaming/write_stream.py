@@ -1,11 +1,11 @@
 """History write batches applied to the stored history as they arrive.
 
-The store holds the history as it was before the stream.  Each micro-batch of write cells is
-checked against the id lists and the records, and its valid writes are kept per (point,
+The store starts with the history as it was before the stream.  Each micro-batch of write cells
+is checked against the id lists and the records, and its valid writes are kept per (point,
 instant) with their ``seq``; the highest one wins, in whichever micro-batch it came.  A date
-that has writes is then replaced in the store by its first rows with the winning writes over
-them.  Both steps are maxima per key, so a micro-batch that is applied twice after a failure
-changes nothing.
+that the micro-batch writes to is then replaced in the store by its rows with the winning writes
+of all micro-batches over them.  Both steps are maxima per key, so a micro-batch that is applied
+twice after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagwise.functions.tags import utc_date
-from tagwise.operators.upsert import merge_writes
+from tagwise.operators.upsert import apply_writes
 from tagwise.operators.writes import refused_cells, valid_writes, write_rows_long
 from tagwise.sources.history_store import HistoryStore, touched_dates
 from tagwise.sources.tables import read_table, stream_table
@@ -33,8 +32,7 @@ def _latest_writes(rows: DataFrame) -> DataFrame:
 class WriteSink:
     """``foreachBatch`` function that applies write cells to the store below ``root``.
 
-    ``root`` holds ``before`` (the history without any write), ``store`` (the current history),
-    ``writes`` and ``refused``.
+    ``root`` holds ``store`` (the current history), ``writes`` and ``refused``.
     """
 
     def __init__(self, folder: str, root: str):
@@ -55,11 +53,7 @@ class WriteSink:
             refused = refused_table(spark, self.root)
             if batch_id > refused.manifest().get("extra", {}).get("last_batch", -1):
                 refused.add(refused_cells(batch, ids, recs), {"last_batch": batch_id})
-            dates = touched_dates(good)
-            on_dates = [F.lit(d).cast("date") for d in dates]
-            before = HistoryStore(spark, f"{self.root}/before").read().where(F.col("date").isin(on_dates))
-            held = writes.read().where(utc_date(F.col("ts")).isin(on_dates))
-            store.replace_dates(merge_writes(before, held), dates, {"last_batch": batch_id})
+            apply_writes(store, writes.read(), touched_dates(good), {"last_batch": batch_id})
         finally:
             batch.unpersist()
 
@@ -80,10 +74,9 @@ def start_write_stream(spark: SparkSession, folder: str, root: str, max_files_pe
 
     The first start stores ``his_rows`` of ``folder``, exact repeats collapsed.
     """
-    for part in ("before", "store"):
-        store = HistoryStore(spark, f"{root}/{part}")
-        if store.manifest()["version"] == 0:
-            store.write_all(read_table(spark, folder, "his_rows").distinct())
+    store = HistoryStore(spark, f"{root}/store")
+    if store.manifest()["version"] == 0:
+        store.write_all(read_table(spark, folder, "his_rows"), DataFrame.distinct)
     source = stream_table(spark, folder, "his_write_rows", max_files_per_trigger)
     return (
         source.writeStream.foreachBatch(sink or WriteSink(folder, root))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, normalized_rows, scale_dir
 from tagwise.plans import command_jobs
+from tagwise.sources.history_store import HistoryStore
 from tagwise.sources.tables import read_table
 from tagwise.streaming import write_stream as W
 
@@ -34,3 +35,16 @@ def test_restart_neither_loses_nor_doubles_a_write(spark, tmp_path):
     refused = W.refused_table(spark, root).read()
     assert normalized_rows(refused.collect()) == normalized_rows(
         command_jobs.refused_write_cells(spark, folder).select(*refused.columns).distinct().collect())
+
+
+def test_the_first_start_stores_the_history_once(spark, tmp_path, monkeypatch):
+    stored, write_all = [], HistoryStore.write_all
+
+    def counted(store, *args):
+        stored.append(store.root)
+        write_all(store, *args)
+
+    monkeypatch.setattr(HistoryStore, "write_all", counted)
+    for _ in range(2):
+        W.start_write_stream(spark, scale_dir("sf0.001"), str(tmp_path)).awaitTermination()
+    assert stored == [f"{tmp_path}/store"]
