@@ -69,6 +69,20 @@ def test_series_equals_a_plain_search(spark):
     assert {(r.id, r.ts): (None if r.val is None else round(r.val, 6), r.sampled) for r in got} == plain_series(rows)
 
 
+def test_series_over_weeks_shuffles_the_history_once(spark):
+    """Samples weeks apart, with an NA in a week between them, right before or right after them."""
+    week = dt.timedelta(days=7)
+    rows = [(p, T0 + at, None, None, val, True if val is None else None) for p, at, val in [
+        ("a", week * 0, 1.0), ("a", week * 3, 4.0), ("a", week * 5, None), ("a", week * 8, 2.0), ("a", week * 9, None),
+        ("b", week / 2, 1.0), ("b", week * 0.6, None), ("b", week * 2, 3.0), ("b", week * 3.1, None), ("b", week * 3.5, 5.0)]]
+    series = hourly_series(spark.createDataFrame(rows, model.HISTORY))
+    got = {(r.id, r.ts): (None if r.val is None else round(r.val, 6), r.sampled) for r in series.collect()}
+    assert got == plain_series(rows)
+    plan = series._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The rows of all points, and one row per point and week.
+    assert plan.count("- Exchange ") == 2
+
+
 @pytest.mark.parametrize("job,sql", [
     (graph_jobs.meter_tree_demand, graph_jobs.METER_TREE_DEMAND_SQL), (history_jobs.even_series, history_jobs.EVEN_SERIES_SQL),
 ], ids=["tree", "series"])
