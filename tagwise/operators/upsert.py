@@ -19,10 +19,13 @@ def latest_writes_win(rows: DataFrame) -> DataFrame:
     The write with the highest seq replaces all other rows of its key; stored rows of other keys
     stay, exact repeats collapsed to one (rows of one key with different values all stay).
     """
-    write = F.when(F.col("seq").isNotNull(), F.struct("seq", "val_bool", "val_str", "val_num", "val_na"))
-    top = F.max("write").over(Window.partitionBy("date", "id", "ts"))
-    ranked = rows.distinct().withColumn("write", write).withColumn("top", top)
-    return ranked.where(F.col("top").isNull() | (F.col("write") == F.col("top")))
+    values = ("val_bool", "val_str", "val_num", "val_na")
+    order = Window.partitionBy("date", "id", "ts").orderBy(F.desc_nulls_last("seq"), *map(F.desc, values))
+    ranked = rows.select(
+        "*", F.row_number().over(order).alias("place"), F.struct(*values).alias("own"),
+        F.first("seq").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("top_seq"),
+        F.lag(F.struct(*values)).over(order).alias("before"))
+    return ranked.where((F.col("place") == 1) | (F.col("top_seq").isNull() & ~F.col("own").eqNullSafe(F.col("before"))))
 
 
 def apply_writes(store: HistoryStore, writes: DataFrame, dates: Iterable[str], extra: dict | None = None) -> None:

@@ -3,8 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import scale_dir
 from tagwise import model
+from tagwise.operators.upsert import upsert_store
+from tagwise.plans import command_jobs
 from tagwise.sources.history_store import HistoryStore
 from tagwise.sources.tables import stream_table
 from tagwise.streaming.history_stream import HistoryStreamSink, stored_rows
@@ -102,3 +106,18 @@ def test_a_micro_batch_is_shuffled_once(spark, tmp_path, shuffles):
     HistoryStreamSink(root)(samples(spark, ("a", 1, 1), ("a", 1, 7), ("b", 2, 2)), 0)
     assert shuffles == [1]
     assert values(HistoryStore(spark, root).read()) == [("a", 1, 7.0), ("b", 2, 2.0)]
+
+
+def test_writes_meet_the_stored_rows_in_one_shuffle(spark, tmp_path, shuffles):
+    store = HistoryStore(spark, str(tmp_path / "store"))
+    store.write_all(samples(spark, ("a", 1, 1), ("a", 1, 2), ("b", 1, 3), ("b", 1, 4), ("c", 2, 5)))
+    writes = samples(spark, ("a", 1, 9), ("a", 1, 8), ("d", 1, -0.0)).withColumn("seq", -F.col("val_num").cast("long"))
+    upsert_store(store, writes)
+    assert shuffles == [1, 1]
+    assert values(store.read()) == [("a", 1, 8.0), ("b", 1, 3.0), ("b", 1, 4.0), ("c", 2, 5.0), ("d", 1, 0.0)]
+    assert str(store.read().where("id = 'd'").first().val_num) == "-0.0"
+
+
+def test_history_is_loaded_in_one_shuffle(spark, tmp_path, shuffles):
+    command_jobs.upserted_history(spark, scale_dir("sf0.001"), str(tmp_path / "store"))
+    assert shuffles[0] == 1
