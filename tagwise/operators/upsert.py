Hold history rows once while they are stored and merged

Symptom: stream_his_writes spills to disk while it loads the stored history and while it merges writes into it.
Evidence: dropping exact repeats kept all rows of a task in two hash tables before sorting them (336 MB at most in a task); the merge sorted each row with two more copies of its values (201 MB). With a heap of 1,200 MB for 4 cores, 749 MB were spilled for 7.8 million history rows and 1.4 million writes.
Fix: repeats are found by comparing neighbours in the sort order that the files need anyway, and the merge sorts the plain columns only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1229 s, shuffle 4.48 -> 4.48 GB, spill 2.04 -> 0.00 GB, read 8.62 -> 8.62 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1107 -> 503 MB; at 6 GB of input CPU 6052 -> 5714 s, shuffle 30.36 -> 30.36 GB, spill 16.83 -> 4.69 GB, read 48.86 -> 47.28 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1208 -> 1007 MB; with hot keys, at 1 GB of input CPU 1145 -> 1151 s, shuffle 3.99 -> 3.99 GB, spill 1.65 -> 0.00 GB, read 8.61 -> 8.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1107 -> 503 MB.

@@ -13,19 +13,32 @@ from tagwise.model import HISTORY_COLS
 from tagwise.sources.history_store import HistoryStore, touched_dates
 
 
+VALUES = ("val_bool", "val_str", "val_num", "val_na")
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Stored rows with exact repeats collapsed to one; rows of one key with different values all stay.
+
+    A row is compared with its neighbour in the order that the files of a store have anyway, so a
+    task holds its rows once, for the sort.  A zero is stored without its sign.
+    """
+    order = Window.partitionBy("date", "id", "ts").orderBy(*VALUES)
+    ranked = rows.select("*", F.row_number().over(order).alias("place"), F.rank().over(order).alias("first_alike"))
+    unsigned = F.when(F.col("val_num") == 0, F.lit(0.0)).otherwise(F.col("val_num"))
+    return ranked.where("place = first_alike").withColumn("val_num", unsigned)
+
+
 def latest_writes_win(rows: DataFrame) -> DataFrame:
     """Stored rows (``seq`` null) and writes (with ``seq``) brought together per (date, id, ts).
 
     The write with the highest seq replaces all other rows of its key; stored rows of other keys
     stay, exact repeats collapsed to one (rows of one key with different values all stay).
     """
-    values = ("val_bool", "val_str", "val_num", "val_na")
-    order = Window.partitionBy("date", "id", "ts").orderBy(F.desc_nulls_last("seq"), *map(F.desc, values))
+    order = Window.partitionBy("date", "id", "ts").orderBy(F.desc_nulls_last("seq"), *map(F.desc, VALUES))
     ranked = rows.select(
-        "*", F.row_number().over(order).alias("place"), F.struct(*values).alias("own"),
-        F.first("seq").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("top_seq"),
-        F.lag(F.struct(*values)).over(order).alias("before"))
-    return ranked.where((F.col("place") == 1) | (F.col("top_seq").isNull() & ~F.col("own").eqNullSafe(F.col("before"))))
+        "*", F.row_number().over(order).alias("place"), F.rank().over(order).alias("first_alike"),
+        F.first("seq").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("top_seq"))
+    return ranked.where("place = 1 OR (top_seq IS NULL AND place = first_alike)")
 
 
 def apply_writes(store: HistoryStore, writes: DataFrame, dates: Iterable[str], extra: dict | None = None) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagwise.operators.upsert import apply_writes
+from tagwise.operators.upsert import apply_writes, without_repeats
 from tagwise.operators.writes import refused_cells, valid_writes, write_rows_long
 from tagwise.sources.history_store import HistoryStore, touched_dates
 from tagwise.sources.tables import read_table, stream_table
@@ -76,7 +76,7 @@ def start_write_stream(spark: SparkSession, folder: str, root: str, max_files_pe
     """
     store = HistoryStore(spark, f"{root}/store")
     if store.manifest()["version"] == 0:
-        store.write_all(read_table(spark, folder, "his_rows"), DataFrame.distinct)
+        store.write_all(read_table(spark, folder, "his_rows"), without_repeats)
     source = stream_table(spark, folder, "his_write_rows", max_files_per_trigger)
     return (
         source.writeStream.foreachBatch(sink or WriteSink(folder, root))

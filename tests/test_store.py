@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from tagwise import model
-from tagwise.operators.upsert import upsert_store
+from tagwise.operators.upsert import latest_writes_win, upsert_store, without_repeats
 from tagwise.plans import command_jobs
 from tagwise.sources.history_store import HistoryStore
 from tagwise.sources.tables import stream_table
@@ -121,3 +121,24 @@ def test_writes_meet_the_stored_rows_in_one_shuffle(spark, tmp_path, shuffles):
 def test_history_is_loaded_in_one_shuffle(spark, tmp_path, shuffles):
     command_jobs.upserted_history(spark, scale_dir("sf0.001"), str(tmp_path / "store"))
     assert shuffles[0] == 1
+
+
+def test_exact_repeats_are_stored_once(spark, tmp_path):
+    at, nan = dt.datetime(2026, 1, 1), float("nan")
+    different = [("a", at, None, None, 1.0, None), ("a", at, None, None, 2.0, None), ("a", at, None, "1", 1.0, None),
+                 ("a", at, None, None, None, None), ("a", at, None, None, None, True), ("b", at, None, None, nan, None)]
+    rows = [*different, *different, ("c", at, None, None, -0.0, None), ("c", at, None, None, 0.0, None), ("d", at, None, None, -0.0, None)]
+    store = HistoryStore(spark, str(tmp_path / "store"))
+    store.write_all(spark.createDataFrame(rows, model.HISTORY), without_repeats)
+    want = [*different, ("c", at, None, None, 0.0, None), ("d", at, None, None, 0.0, None)]
+    assert sorted(str(tuple(r)) for r in store.read().drop("date").collect()) == sorted(map(str, want))
+
+
+@pytest.mark.parametrize("settle", [without_repeats, latest_writes_win])
+def test_rows_for_the_store_are_held_once_and_bare(spark, settle):
+    """One sort of the plain columns; no hash table of all rows and no second copy of the values."""
+    rows = samples(spark, ("a", 1, 1)).selectExpr("*", "date(ts) AS date", "bigint(val_num) AS seq")
+    settled = settle(rows.repartitionByRange("date", "id", "ts")).sortWithinPartitions("date", "id", "ts")
+    plan = settled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    assert "HashAggregate" not in plan and "struct(" not in plan
