@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,5 +54,13 @@ def apply_writes(store: HistoryStore, writes: DataFrame, dates: Iterable[str], e
 
 
 def upsert_store(store: HistoryStore, writes: DataFrame) -> None:
-    """Apply writes to a store, rewriting only the date partitions they touch."""
-    apply_writes(store, writes, touched_dates(writes))
+    """Apply writes to a store, rewriting only the date partitions they touch.
+
+    Their dates, the ranges of the new files and the merge each need the writes.  These are worked
+    out once and kept on disk until then, which leaves the memory to the merge.
+    """
+    writes = writes.persist(StorageLevel.DISK_ONLY)
+    try:
+        apply_writes(store, writes, touched_dates(writes))
+    finally:
+        writes.unpersist()
